@@ -15,16 +15,34 @@ from pyspark.sql import functions as F
 from dropcast.functions.numeric import decimal_text
 
 
+def present(df: DataFrame, cols: Iterable[str]) -> Column:
+    """Predicate: no null in ``cols`` (and no NaN in floating-point ones)."""
+    types = dict(df.dtypes)
+    cond = F.lit(True)
+    for c in cols:
+        cond = cond & F.col(c).isNotNull()
+        if types.get(c) in ("double", "float"):
+            cond = cond & ~F.isnan(F.col(c))
+    return cond
+
+
 def drop_missing(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Drop rows with a null (or NaN, for floating columns) in any of ``cols``."""
-    return df.dropna(subset=list(cols))
+    """Drop rows with a null (or NaN, for floating columns) in any of ``cols``.
+
+    Written as ``IS NOT NULL`` predicates so the Parquet scan can skip data.
+    """
+    return df.filter(present(df, cols))
 
 
 def non_negative(cols: Iterable[str]) -> Column:
-    """Predicate: every column in ``cols`` is present and >= 0 (null fails)."""
+    """Predicate: every column in ``cols`` is present and >= 0; never null, so safe inside ``NOT``.
+
+    ``IS NOT NULL AND >= 0`` is false (not null) for a null value and is
+    pushed down to the Parquet scan as two simple filters.
+    """
     cond = F.lit(True)
     for c in cols:
-        cond = cond & F.coalesce(F.col(c) >= 0, F.lit(False))
+        cond = cond & F.col(c).isNotNull() & (F.col(c) >= 0)
     return cond
 
 

@@ -90,33 +90,54 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """``(col_a, col_b, r)``: Pearson correlation for every ordered pair of ``cols``.
 
     Each pair uses the rows where both values are present and not NaN.  r is
-    null with fewer than two such rows or a constant column.  All pairs come
-    from ONE aggregate pass (``regr_sxy / sqrt(regr_sxx * regr_syy)`` per
-    pair of the upper triangle), then mirrored; the diagonal is exactly 1.0
-    where defined.
+    null with fewer than two such rows or a constant column; the diagonal is
+    exactly 1.0 where defined.
+
+    Plan: every row is expanded into one (pair, y, x) record per pair of the
+    upper triangle inside the scan stage and aggregated per pair with
+    ``regr_count / regr_sxx / regr_syy / regr_sxy`` (partial aggregation
+    leaves at most one row per pair and task).  This keeps the generated code
+    small, unlike one aggregate with hundreds of expressions.  The
+    upper-triangle results (one row per pair) are mirrored at the end.
     """
     cols = list(cols)
     clean = df.select(*[nan_to_null(c).alias(f"c{i}") for i, c in enumerate(cols)])
-    aggs = []
-    for i in range(len(cols)):
-        for j in range(i, len(cols)):
-            y, x = F.col(f"c{i}"), F.col(f"c{j}")
-            sxy, sxx, syy = F.regr_sxy(y, x), F.regr_sxx(y, x), F.regr_syy(y, x)
-            if i == j:
-                r = F.when((F.regr_count(y, x) >= 2) & (sxx > 0), F.lit(1.0))
-            else:
-                r = F.when(
-                    (F.regr_count(y, x) >= 2) & (sxx > 0) & (syy > 0),
-                    sxy / F.sqrt(sxx * syy),
-                )
-            aggs.append(r.alias(f"r_{i}_{j}"))
-    wide = clean.agg(*aggs)
-    cells = []
-    for i, a in enumerate(cols):
-        for j, b in enumerate(cols):
-            lo, hi = min(i, j), max(i, j)
-            cells.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.col(f"r_{lo}_{hi}").alias("r")))
-    return wide.select(F.inline(F.array(*cells)))
+    pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
+    long = clean.select(
+        F.inline(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(i).alias("i"), F.lit(j).alias("j"), F.col(f"c{i}").alias("y"), F.col(f"c{j}").alias("x")
+                    )
+                    for i, j in pairs
+                ]
+            )
+        )
+    )
+    y, x = F.col("y"), F.col("x")
+    stats = long.groupBy("i", "j").agg(
+        F.regr_count(y, x).alias("n"),
+        F.regr_sxx(y, x).alias("sxx"),
+        F.regr_syy(y, x).alias("syy"),
+        F.regr_sxy(y, x).alias("sxy"),
+    )
+    defined = (F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0)
+    r = F.when(defined & (F.col("i") == F.col("j")), F.lit(1.0)).when(
+        defined, F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy"))
+    )
+    upper = stats.select("i", "j", r.alias("r"))
+    # Every (i, j) also stands for (j, i); the diagonal appears once.
+    ij = F.struct(F.col("i").alias("a"), F.col("j").alias("b"))
+    ji = F.struct(F.col("j").alias("a"), F.col("i").alias("b"))
+    cells = F.when(F.col("i") == F.col("j"), F.array(ij)).otherwise(F.array(ij, ji))
+    mirrored = upper.select(F.explode(cells).alias("ab"), "r")
+    names = F.array(*[F.lit(c) for c in cols])
+    return mirrored.select(
+        F.element_at(names, F.col("ab.a") + 1).alias("col_a"),
+        F.element_at(names, F.col("ab.b") + 1).alias("col_b"),
+        "r",
+    )
 
 
 def class_histogram(
