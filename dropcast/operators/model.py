@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -63,16 +64,25 @@ def fit_logistic(
     l1_ratio: float = 0.0,
     tol: float = 1e-6,
 ) -> PipelineModel:
-    """Fit the pipeline on ``train``; raise if a class is missing from the model-ready training rows."""
-    counts = train.agg(
-        F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg")
-    ).first()
-    if counts["pos"] == 0 or counts["neg"] == 0:
-        raise ValueError(
-            f"training rows need both classes; got {counts['pos']} positive and {counts['neg']} negative rows"
-        )
-    label_double = train.withColumn(label, F.col(label).cast("double"))
-    return completion_pipeline(features, label, weight, max_iter, reg, l1_ratio, tol).fit(label_double)
+    """Fit the pipeline on ``train``; raise if a class is missing from the model-ready training rows.
+
+    The projected training rows are persisted (memory, spilling to disk) for
+    the duration of the fit, so the class check, the scaler pass and the
+    solver's iterations do not each recompute the upstream plan.
+    """
+    data = train.select(*features, F.col(label).cast("double").alias(label), F.col(weight).cast("double").alias(weight))
+    data = data.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        counts = data.agg(
+            F.count_if(F.col(label) == 1.0).alias("pos"), F.count_if(F.col(label) == 0.0).alias("neg")
+        ).first()
+        if counts["pos"] == 0 or counts["neg"] == 0:
+            raise ValueError(
+                f"training rows need both classes; got {counts['pos']} positive and {counts['neg']} negative rows"
+            )
+        return completion_pipeline(features, label, weight, max_iter, reg, l1_ratio, tol).fit(data)
+    finally:
+        data.unpersist()
 
 
 def model_parameters(spark: SparkSession, model: PipelineModel, features: Sequence[str]) -> DataFrame:

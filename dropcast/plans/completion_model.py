@@ -19,7 +19,7 @@ from dropcast import recipe as R
 from dropcast.operators.evaluate import confusion_matrix, metrics_summary, roc_curve
 from dropcast.operators.model import feature_importance, fit_logistic, model_parameters, predict, standardize
 from dropcast.plans.enrollment_tables import training_rows, with_split
-from dropcast.plans.prepare import load_prepared, model_ready, prepare_job
+from dropcast.plans.prepare import engagement_features, load_clean, model_ready, prepare_job
 from dropcast.plans.reports import write_report_tables
 from dropcast.session import job_dir
 from dropcast.sources.sinks import read_report, report_sink
@@ -46,8 +46,11 @@ def fitted_model(spark: SparkSession, data_dir: str) -> PipelineModel:
 
 
 def model_ready_rows(spark: SparkSession, data_dir: str, split: str | None = None) -> DataFrame:
-    """Prepared, model-ready rows, optionally only one split ('train' or 'test')."""
-    df = with_split(load_prepared(spark, data_dir)).filter(model_ready())
+    """Clean, model-ready rows with their features, optionally only one split ('train' or 'test').
+
+    Scoring needs no class weight, so this skips the weight aggregate.
+    """
+    df = with_split(engagement_features(load_clean(spark, data_dir))).filter(model_ready())
     return df if split is None else df.filter(F.col("split") == split)
 
 
@@ -127,7 +130,7 @@ def score_new_enrollments_job(spark: SparkSession, prepared_path: str, model_pat
 def score_new_enrollments_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every prepared row of ``data_dir`` with the fitted model; written, then read back."""
     out_dir = job_dir(spark, "score_new_enrollments")
-    scored = score_enrollments(fitted_model(spark, data_dir), load_prepared(spark, data_dir))
+    scored = score_enrollments(fitted_model(spark, data_dir), engagement_features(load_clean(spark, data_dir)))
     return read_report(spark, report_sink(scored, out_dir, "scored"))
 
 
