@@ -91,10 +91,11 @@ def roc_table(
     negative=0,
     buckets: int | None = None,
 ) -> DataFrame:
-    """Per distinct score: ``threshold, p, n, tp, fp, total_p, total_n``; tp/fp count scores >= threshold.
+    """Per distinct score: ``threshold, p, n, tp, fp, total_p, total_n, is_first``.
 
-    The quantile cut points (at most ``buckets`` - 1 numbers) are the only
-    values that reach the driver.
+    tp/fp count the rows scoring >= threshold; ``is_first`` marks the highest
+    score.  The quantile cut points (at most ``buckets`` - 1 numbers) are the
+    only values that reach the driver.
     """
     counts = _score_counts(scored, label, score, positive, negative)
     k = buckets or _bucket_count(scored)
@@ -112,10 +113,10 @@ def roc_table(
         F.coalesce(F.sum("bn").over(higher), F.lit(0)).alias("n_above"),
         F.sum("bp").over(everything).alias("total_p"),
         F.sum("bn").over(everything).alias("total_n"),
+        (F.col("bucket") == F.max("bucket").over(everything)).alias("top_bucket"),
     )
-    running = Window.partitionBy("bucket").orderBy(F.col("threshold").desc()).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
+    in_bucket = Window.partitionBy("bucket").orderBy(F.col("threshold").desc())
+    running = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return with_bucket.join(F.broadcast(offsets), "bucket").select(
         "threshold",
         "p",
@@ -124,23 +125,31 @@ def roc_table(
         (F.col("n_above") + F.sum("n").over(running)).alias("fp"),
         "total_p",
         "total_n",
+        (F.col("top_bucket") & (F.row_number().over(in_bucket) == 1)).alias("is_first"),
     )
 
 
 def roc_curve(
     scored: DataFrame, label: str = "label", score: str = "score", positive=1, negative=0, buckets: int | None = None
 ) -> DataFrame:
-    """``(threshold, fpr, tpr)`` per distinct score plus the origin (null threshold); no rows if a class is absent."""
-    table = roc_table(scored, label, score, positive, negative, buckets).filter((F.col("total_p") > 0) & (F.col("total_n") > 0))
-    points = table.select(
-        "threshold", (F.col("fp") / F.col("total_n")).alias("fpr"), (F.col("tp") / F.col("total_p")).alias("tpr")
+    """``(threshold, fpr, tpr)`` per distinct score plus the origin (null threshold); no rows if a class is absent.
+
+    The origin is emitted next to the highest score, so the whole curve comes
+    from one pass over the per-score counts.
+    """
+    table = roc_table(scored, label, score, positive, negative, buckets).filter(
+        (F.col("total_p") > 0) & (F.col("total_n") > 0)
+    )
+    point = F.struct(
+        F.col("threshold").alias("threshold"),
+        (F.col("fp") / F.col("total_n")).alias("fpr"),
+        (F.col("tp") / F.col("total_p")).alias("tpr"),
     )
-    origin = (
-        table.agg(F.count(F.lit(1)).alias("rows"))
-        .filter(F.col("rows") > 0)
-        .select(F.lit(None).cast("double").alias("threshold"), F.lit(0.0).alias("fpr"), F.lit(0.0).alias("tpr"))
+    origin = F.struct(
+        F.lit(None).cast("double").alias("threshold"), F.lit(0.0).alias("fpr"), F.lit(0.0).alias("tpr")
     )
-    return points.unionByName(origin)
+    rows = F.when(F.col("is_first"), F.array(origin, point)).otherwise(F.array(point))
+    return table.select(F.inline(rows))
 
 
 def roc_auc(

@@ -155,7 +155,8 @@ def class_histogram(
     density = n / (values of that class * bin width).
 
     Plan: unpivot -> one aggregate for ranges (a handful of rows, broadcast) ->
-    bin each value -> one aggregate of counts -> right join to the full bin grid.
+    bin each value -> one aggregate of counts, from which the full bin grid
+    (bins x pairs rows) is built and joined back.
     """
     long = df.select(
         F.col(label).alias("label"),
@@ -183,26 +184,23 @@ def class_histogram(
         .when((guess < bins - 1) & (x >= lo0 + (guess + 1) * w), guess + 1)
         .otherwise(guess)
     )
+    # Range columns ride along as grouping keys (they are fixed per pair), so
+    # the bin grid below is built from this one aggregate: two passes in all.
+    keys = ["feature", "label", "n_class", "lo0", "hi0", "width"]
     counts = (
         long.join(F.broadcast(ranges), ["feature", "label"])
-        .select("feature", "label", fixed.alias("bin"))
-        .groupBy("feature", "label", "bin")
+        .select(*keys, fixed.alias("bin"))
+        .groupBy(*keys, "bin")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    grid = ranges.select(
-        "feature",
-        "label",
-        "n_class",
-        "lo0",
-        "hi0",
-        "width",
-        F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"),
+    grid = counts.select(*keys).distinct().select(
+        *keys, F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin")
     )
     lo = F.col("lo0") + F.col("bin") * F.col("width")
     hi = F.when(F.col("bin") == bins - 1, F.col("hi0")).otherwise(F.col("lo0") + (F.col("bin") + 1) * F.col("width"))
     n = F.coalesce(F.col("n"), F.lit(0)).cast("bigint")
     return (
-        grid.join(counts, ["feature", "label", "bin"], "left")
+        grid.join(counts.select("feature", "label", "bin", "n"), ["feature", "label", "bin"], "left")
         .select(
             "feature",
             F.col("label").cast("int").alias("label"),

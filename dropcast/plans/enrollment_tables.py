@@ -45,6 +45,7 @@ from dropcast.plans.prepare import (
     feature_columns,
     keep_predicate,
     load_clean,
+    load_features,
     load_prepared,
     model_ready,
     weights_table,
@@ -380,7 +381,7 @@ def with_split(df: DataFrame) -> DataFrame:
 
 def train_test_split_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(enrollment_id, Completed_or_Not, split)`` for every prepared row."""
-    return with_split(load_prepared(spark, data_dir)).select(R.ENROLLMENT_ID, R.LABEL, "split")
+    return with_split(load_features(spark, data_dir)).select(R.ENROLLMENT_ID, R.LABEL, "split")
 
 
 TRAIN_TEST_SPLIT_SQL = (
@@ -390,8 +391,8 @@ TRAIN_TEST_SPLIT_SQL = (
 
 
 def sampled_prepared(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The reproducible 30% sample of prepared rows."""
-    return keyed_sample(load_prepared(spark, data_dir), R.ENROLLMENT_ID, R.SAMPLE_FRACTION, R.SEED, R.SAMPLE_PURPOSE)
+    """The reproducible 30% sample of prepared rows (without the class weight, which it does not need)."""
+    return keyed_sample(load_features(spark, data_dir), R.ENROLLMENT_ID, R.SAMPLE_FRACTION, R.SEED, R.SAMPLE_PURPOSE)
 
 
 def keyed_sample_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -406,7 +407,7 @@ KEYED_SAMPLE_SQL = (
 
 def split_class_balance_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and completions per split, for all clean rows and for the model-ready ones."""
-    df = with_split(load_prepared(spark, data_dir)).select(
+    df = with_split(load_features(spark, data_dir)).select(
         "split", (F.col(R.LABEL) == R.POSITIVE).alias("pos"), model_ready().alias("ready")
     )
     agg = df.groupBy("split").agg(
@@ -474,7 +475,7 @@ WEIGHTED_TRAINING_SET_SQL = (
 
 def feature_statistics_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and sample standard deviation per feature over the training rows, in one pass."""
-    train = training_rows(spark, data_dir)
+    train = with_split(load_features(spark, data_dir)).filter((F.col("split") == "train") & model_ready())
     aggs = []
     for i, f in enumerate(R.FEATURES):
         x = F.col(f).cast("double")
@@ -511,7 +512,7 @@ CORRELATION_COLUMNS = (*R.FEATURES, R.LABEL)
 
 def correlation_matrix_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson r for all 169 ordered pairs of the twelve features and the label, over all prepared rows."""
-    return correlation_matrix(load_prepared(spark, data_dir), CORRELATION_COLUMNS)
+    return correlation_matrix(load_features(spark, data_dir), CORRELATION_COLUMNS)
 
 
 def sampled_correlation_matrix_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -554,7 +555,7 @@ SAMPLED_CORRELATION_MATRIX_SQL = _correlation_sql(f"WHERE {SAMPLE_SQL}")
 
 def activity_histograms_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-class 40-bin density histograms of four activity features over all prepared rows."""
-    return class_histogram(load_prepared(spark, data_dir), R.HISTOGRAM_FEATURES, R.LABEL, R.HISTOGRAM_BINS)
+    return class_histogram(load_features(spark, data_dir), R.HISTOGRAM_FEATURES, R.LABEL, R.HISTOGRAM_BINS)
 
 
 def sampled_activity_histograms_table(spark: SparkSession, data_dir: str) -> DataFrame:

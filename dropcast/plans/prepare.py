@@ -129,6 +129,11 @@ def load_prepared(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare_enrollments(read_enrollments(spark, table_path(data_dir, "enrollments")))
 
 
+def load_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean rows with the twelve features: the prepared rows without the class weight (lazy, one scan)."""
+    return engagement_features(load_clean(spark, data_dir))
+
+
 def load_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean rows computed from ``data_dir``'s raw export (lazy)."""
     return clean_enrollments(read_enrollments(spark, table_path(data_dir, "enrollments")))
