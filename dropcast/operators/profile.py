@@ -90,53 +90,107 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """``(col_a, col_b, r)``: Pearson correlation for every ordered pair of ``cols``.
 
     Each pair uses the rows where both values are present and not NaN.  r is
-    null with fewer than two such rows or a constant column; the diagonal is
-    exactly 1.0 where defined.
-
-    Plan: every row is expanded into one (pair, y, x) record per pair of the
-    upper triangle inside the scan stage and aggregated per pair with
-    ``regr_count / regr_sxx / regr_syy / regr_sxy`` (partial aggregation
-    leaves at most one row per pair and task).  This keeps the generated code
-    small, unlike one aggregate with hundreds of expressions.  The
-    upper-triangle results (one row per pair) are mirrored at the end.
+    null with fewer than two such rows or a column that is constant over them;
+    the diagonal is exactly 1.0 where defined.
+
+    Plan (the distributed Gram-matrix method): one small aggregate gives each
+    column's mean (k numbers to the driver), used to shift the values for
+    numerical stability; then every task turns its Arrow batches into k x k
+    matrices of pairwise-complete counts, sums, squares, products, minima and
+    maxima with NumPy matrix products, and Spark adds up the k^2 cells across
+    tasks.  Work per row is one pass over k columns; nothing proportional to
+    the data size reaches one task or the driver.
     """
+    from pyspark.sql import types as T
+
     cols = list(cols)
-    clean = df.select(*[nan_to_null(c).alias(f"c{i}") for i, c in enumerate(cols)])
-    pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
-    long = clean.select(
-        F.inline(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(i).alias("i"), F.lit(j).alias("j"), F.col(f"c{i}").alias("y"), F.col(f"c{j}").alias("x")
-                    )
-                    for i, j in pairs
-                ]
+    k = len(cols)
+
+    def pair_sums(batches):
+        """Per Arrow batch: pairwise-complete sums as flattened k x k matrices (one output row per batch).
+
+        With m the presence mask and z the values (0 where absent), entry (i, j) of
+        ``n`` counts rows where both columns are present, ``sx`` sums column i over
+        those rows, ``sxx`` sums its squares and ``sxy`` sums the products; every
+        one is a matrix product over the batch.  ``lo``/``hi`` hold column i's
+        minimum and maximum over the same rows, so constant columns are recognised
+        exactly rather than through a rounding-prone variance.
+        """
+        import numpy as np
+        import pandas as pd
+
+        for pdf in batches:
+            x = pdf.to_numpy(dtype="float64", na_value=np.nan)
+            if x.shape[0] == 0:
+                continue
+            present = ~np.isnan(x)
+            m = present.astype("float64")
+            z = np.where(present, x, 0.0)
+            lo = np.empty((k, k))
+            hi = np.empty((k, k))
+            for j in range(k):
+                rows = present & present[:, [j]]
+                lo[:, j] = np.where(rows, x, np.inf).min(axis=0)
+                hi[:, j] = np.where(rows, x, -np.inf).max(axis=0)
+            yield pd.DataFrame(
+                {
+                    "n": [(m.T @ m).ravel()],
+                    "sx": [(z.T @ m).ravel()],
+                    "sxx": [((z * z).T @ m).ravel()],
+                    "sxy": [(z.T @ z).ravel()],
+                    "lo": [lo.ravel()],
+                    "hi": [hi.ravel()],
+                }
             )
-        )
+
+    values = df.select(*[nan_to_null(c).alias(f"c{i}") for i, c in enumerate(cols)])
+    means = values.agg(*[F.avg(f"c{i}").alias(f"m{i}") for i in range(k)]).first()
+    shift = [float(means[f"m{i}"]) if means[f"m{i}"] is not None else 0.0 for i in range(k)]
+    centered = values.select(*[(F.col(f"c{i}") - F.lit(shift[i])).alias(f"c{i}") for i in range(k)])
+    matrix = T.ArrayType(T.DoubleType())
+    schema = T.StructType([T.StructField(name, matrix) for name in ("n", "sx", "sxx", "sxy", "lo", "hi")])
+    # pair_sums is a closure, so it travels to the Python workers by value.
+    partial = centered.mapInPandas(pair_sums, schema)
+    cells = partial.select(F.posexplode(F.arrays_zip("n", "sx", "sxx", "sxy", "lo", "hi")).alias("cell", "v"))
+    sums = cells.groupBy("cell").agg(
+        F.sum("v.n").alias("n"),
+        F.sum("v.sx").alias("sx"),
+        F.sum("v.sxx").alias("sxx"),
+        F.sum("v.sxy").alias("sxy"),
+        F.min("v.lo").alias("lo"),
+        F.max("v.hi").alias("hi"),
+    )
+    # Cell (i, j) holds column i's sums over rows where i and j are present;
+    # the transposed cell (j, i) holds column j's sums over the same rows.
+    # Every one of the k x k cells is reported, also when no row reached it.
+    index = df.sparkSession.range(k * k).select(F.col("id").cast("int").alias("cell"))
+    grid = index.join(sums, "cell", "left").select(
+        (F.col("cell") / k).cast("int").alias("i"),
+        (F.col("cell") % k).cast("int").alias("j"),
+        F.coalesce(F.col("n"), F.lit(0.0)).alias("n"),
+        "sx",
+        "sxx",
+        "sxy",
+        "lo",
+        "hi",
     )
-    y, x = F.col("y"), F.col("x")
-    stats = long.groupBy("i", "j").agg(
-        F.regr_count(y, x).alias("n"),
-        F.regr_sxx(y, x).alias("sxx"),
-        F.regr_syy(y, x).alias("syy"),
-        F.regr_sxy(y, x).alias("sxy"),
+    other = grid.select(
+        F.col("j").alias("i"), F.col("i").alias("j"), F.col("sx").alias("sy"), F.col("sxx").alias("syy"),
+        F.col("lo").alias("lo_y"), F.col("hi").alias("hi_y"),
     )
-    defined = (F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0)
+    n = F.col("n")
+    var_x = F.col("sxx") - F.col("sx") * F.col("sx") / n
+    var_y = F.col("syy") - F.col("sy") * F.col("sy") / n
+    cov = F.col("sxy") - F.col("sx") * F.col("sy") / n
+    defined = (n >= 2) & (F.col("hi") > F.col("lo")) & (F.col("hi_y") > F.col("lo_y"))
     r = F.when(defined & (F.col("i") == F.col("j")), F.lit(1.0)).when(
-        defined, F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy"))
+        defined, F.least(F.lit(1.0), F.greatest(F.lit(-1.0), cov / F.sqrt(var_x * var_y)))
     )
-    upper = stats.select("i", "j", r.alias("r"))
-    # Every (i, j) also stands for (j, i); the diagonal appears once.
-    ij = F.struct(F.col("i").alias("a"), F.col("j").alias("b"))
-    ji = F.struct(F.col("j").alias("a"), F.col("i").alias("b"))
-    cells = F.when(F.col("i") == F.col("j"), F.array(ij)).otherwise(F.array(ij, ji))
-    mirrored = upper.select(F.explode(cells).alias("ab"), "r")
     names = F.array(*[F.lit(c) for c in cols])
-    return mirrored.select(
-        F.element_at(names, F.col("ab.a") + 1).alias("col_a"),
-        F.element_at(names, F.col("ab.b") + 1).alias("col_b"),
-        "r",
+    return grid.join(other, ["i", "j"]).select(
+        F.element_at(names, F.col("i") + 1).alias("col_a"),
+        F.element_at(names, F.col("j") + 1).alias("col_b"),
+        r.alias("r"),
     )
 
 

@@ -56,3 +56,9 @@ def test_correlation_matches_pandas(spark):
             else:
                 assert got[(a, b)] == pytest.approx(e, abs=1e-12)
             assert got[(a, b)] == got[(b, a)]
+
+
+def test_correlation_of_empty_input_has_every_cell(spark):
+    df = spark.createDataFrame([], SCHEMA)
+    rows = correlation_matrix(df, ["a", "b", "label"]).collect()
+    assert len(rows) == 9 and all(r["r"] is None for r in rows)
