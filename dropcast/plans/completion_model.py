@@ -24,8 +24,9 @@ from dropcast.plans.reports import write_report_tables
 from dropcast.session import job_dir
 from dropcast.sources.sinks import read_report, report_sink
 
-_LOCK = threading.Lock()
+_LOCK = threading.RLock()
 _MODELS: dict[tuple[str, str], PipelineModel] = {}
+_SCORED: dict[tuple[str, str], str] = {}
 
 
 def fit_prepared(train: DataFrame) -> PipelineModel:
@@ -64,11 +65,24 @@ def fit_completion_model_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_parameters(spark, fitted_model(spark, data_dir), R.FEATURES)
 
 
+def scored_test_path(spark: SparkSession, data_dir: str) -> str:
+    """Folder of the scored test rows, written once per fitted model and read by every table that needs them."""
+    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir))
+    with _LOCK:
+        path = _SCORED.get(key)
+        if path is None:
+            test = model_ready_rows(spark, data_dir, "test")
+            scored = predict(fitted_model(spark, data_dir), test, keep=[R.ENROLLMENT_ID, R.LABEL]).select(
+                R.ENROLLMENT_ID, F.col(R.LABEL).cast("int").alias("label"), "margin", "p0", "p1", "prediction"
+            )
+            path = report_sink(scored, job_dir(spark, "scored_test_rows"), "scored_test")
+            _SCORED[key] = path
+    return path
+
+
 def predict_test_rows_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(enrollment_id, label, margin, p0, p1, prediction)`` for the model-ready test rows."""
-    test = model_ready_rows(spark, data_dir, "test")
-    scored = predict(fitted_model(spark, data_dir), test, keep=[R.ENROLLMENT_ID, R.LABEL])
-    return scored.withColumnRenamed(R.LABEL, "label").withColumn("label", F.col("label").cast("int"))
+    return read_report(spark, scored_test_path(spark, data_dir))
 
 
 def completion_probability_table(spark: SparkSession, data_dir: str) -> DataFrame:
