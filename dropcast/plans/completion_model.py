@@ -20,7 +20,7 @@ from dropcast.operators.evaluate import confusion_matrix, metrics_summary, roc_c
 from dropcast.operators.model import feature_importance, fit_logistic, model_parameters, predict, standardize
 from dropcast.plans.enrollment_tables import training_rows, with_split
 from dropcast.plans.prepare import engagement_features, load_clean, model_ready, prepare_job
-from dropcast.plans.reports import write_report_tables
+from dropcast.plans.reports import report_tables_job, write_report_tables
 from dropcast.session import job_dir
 from dropcast.sources.sinks import read_report, report_sink
 
@@ -193,3 +193,11 @@ def enrollment_prepare_job_table(spark: SparkSession, data_dir: str) -> DataFram
 
     result = prepare_job(spark, table_path(data_dir, "enrollments"), job_dir(spark, "enrollment_prepare_job"))
     return spark.read.parquet(result["prepared_path"])
+
+
+def report_tables_job_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the report tables for ``data_dir`` (prepared rows, fitted model, scored test rows); return the manifest."""
+    prepared = engagement_features(load_clean(spark, data_dir))
+    scored = read_report(spark, scored_test_path(spark, data_dir)).withColumn("score", F.col("p1"))
+    model = fitted_model(spark, data_dir)
+    return report_tables_job(spark, prepared, scored, model, f"{job_dir(spark, 'report_tables_job')}/reports")

@@ -32,6 +32,19 @@ def report_tables(spark: SparkSession, prepared: DataFrame, scored: DataFrame, m
     }
 
 
+def report_tables_job(
+    spark: SparkSession, prepared: DataFrame, scored: DataFrame, model: PipelineModel, out_dir: str
+) -> DataFrame:
+    """Write every report table under ``out_dir`` and return a manifest ``(table, path, n_rows)``.
+
+    The row counts are read back from the written tables, so the manifest
+    describes what is in storage.
+    """
+    paths = write_report_tables(spark, prepared, scored, model, out_dir)
+    rows = [(name, path, spark.read.parquet(path).count()) for name, path in sorted(paths.items())]
+    return spark.createDataFrame(rows, "table string, path string, n_rows bigint")
+
+
 def write_report_tables(
     spark: SparkSession, prepared: DataFrame, scored: DataFrame, model: PipelineModel, out_dir: str
 ) -> dict:

@@ -103,3 +103,15 @@ def test_fit_requires_both_classes(spark, sf01_dir):
     only_dropouts = T.training_rows(spark, sf01_dir).filter(F.col(R.LABEL) == 0)
     with pytest.raises(ValueError, match="both classes"):
         M.fit_prepared(only_dropouts)
+
+
+def test_report_tables_job_writes_every_table(spark, sf01_dir):
+    manifest = {r["table"]: r["n_rows"] for r in M.report_tables_job_table(spark, sf01_dir).collect()}
+    assert set(manifest) == {
+        "class_share", "motivation_outcome_pivot", "course_outcome_pivot", "correlation_matrix",
+        "activity_histograms", "confusion_matrix", "roc_curve", "feature_importance",
+    }
+    assert manifest["correlation_matrix"] == 169
+    assert manifest["confusion_matrix"] == 4
+    assert manifest["feature_importance"] == 12
+    assert manifest["activity_histograms"] == 4 * 2 * 40
