@@ -38,7 +38,6 @@ from dropcast.plans.prepare import (
     LAST_DATE_SQL,
     PREPARED_SQL,
     START_DATE_SQL,
-    _grade_sql,
     cleaning_rules,
     engagement_features,
     feature_array,

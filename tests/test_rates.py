@@ -6,7 +6,6 @@ import datetime as dt
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from dropcast.operators.rates import event_rate, flag_late, rate_summary
 
