@@ -6,9 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def report_sink(df: DataFrame, out_dir: str, name: str, fmt: str = "parquet") -> str:
-    """Write ``df`` to ``out_dir/name`` in ``fmt``, replacing earlier content; return the path."""
+    """Write ``df`` to ``out_dir/name`` in ``fmt``, replacing earlier content; return the path.
+
+    CSV output gets a header row and keeps leading and trailing white space,
+    which Spark's CSV writer would otherwise trim.
+    """
     path = f"{out_dir.rstrip('/')}/{name}"
-    df.write.mode("overwrite").format(fmt).save(path)
+    writer = df.write.mode("overwrite").format(fmt)
+    if fmt == "csv":
+        writer = writer.options(header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    writer.save(path)
     return path
 
 

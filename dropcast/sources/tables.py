@@ -32,13 +32,16 @@ def read_courses(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(COURSES_SCHEMA).parquet(path)
 
 
-def csv_scan(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+def csv_scan(spark: SparkSession, path: str, schema: StructType | None = None, **options) -> DataFrame:
     """Read a CSV export with a header row.
 
     With ``schema`` the declared types are used and no inference pass runs;
     without it Spark infers the types from the data (one extra scan).
+    ``options`` go to the reader as they are; with Spark's defaults an empty
+    field reads as null, so an export that must keep empty text apart from
+    missing values should mark nulls with its own ``nullValue``.
     """
-    reader = spark.read.option("header", True)
+    reader = spark.read.option("header", True).options(**options)
     if schema is not None:
         return reader.schema(schema).csv(path)
     return reader.option("inferSchema", True).csv(path)
