@@ -98,8 +98,16 @@ def flag_late(
 def late_event_audit(
     df: DataFrame, by: str, event_time: str, arrival: str, tiebreak: str, delay: str = "10 minutes"
 ) -> DataFrame:
-    """``(by, n, n_late, late_share)``: events per group and how many a ``delay`` watermark would drop."""
-    flagged = flag_late(df.select(by, event_time, arrival, tiebreak), event_time, arrival, tiebreak, delay)
+    """``(by, n, n_late, late_share)``: events per group and how many a ``delay`` watermark would drop.
+
+    Identical stored copies share one verdict (same arrival key, same event
+    time), so they are first collapsed to one row with a copy count by a
+    partially aggregated group-by: however many copies one event has, it
+    enters the ordered ranges once.
+    """
+    keys = [by, event_time, arrival, tiebreak]
+    copies = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_copies"))
+    flagged = flag_late(copies, event_time, arrival, tiebreak, delay)
     return flagged.groupBy(by).agg(
-        F.count(F.lit(1)).alias("n"), F.count_if("is_late").alias("n_late")
+        F.sum("_copies").alias("n"), F.sum(F.when(F.col("is_late"), F.col("_copies")).otherwise(0)).alias("n_late")
     ).withColumn("late_share", F.col("n_late") / F.col("n"))

@@ -44,3 +44,19 @@ def test_late_flags_match_brute_force(spark, ranges):
         expected.add((r[0], late))
         best = r[1] if best is None else max(best, r[1])
     assert got == expected
+
+
+def test_audit_counts_every_copy(spark):
+    from dropcast.operators.rates import late_event_audit
+
+    base = [
+        (1, T0 + dt.timedelta(minutes=30), T0 + dt.timedelta(minutes=30), "a"),
+        (2, T0, T0 + dt.timedelta(minutes=31), "a"),
+        (3, T0 + dt.timedelta(minutes=31), T0 + dt.timedelta(minutes=32), "b"),
+    ]
+    # One late event stored 50 times, as a hot group of identical copies.
+    rows = base + [base[1]] * 49
+    df = spark.createDataFrame(rows, "event_id long, event_time timestamp, received_at timestamp, event_type string")
+    got = {r["event_type"]: (r["n"], r["n_late"]) for r in late_event_audit(
+        df, "event_type", "event_time", "received_at", "event_id").collect()}
+    assert got == {"a": (51, 50), "b": (1, 0)}
