@@ -8,6 +8,8 @@ curve and the feature importances.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -46,9 +48,19 @@ def report_tables_job(
 
 
 def write_report_tables(
-    spark: SparkSession, prepared: DataFrame, scored: DataFrame, model: PipelineModel, out_dir: str
+    spark: SparkSession,
+    prepared: DataFrame,
+    scored: DataFrame,
+    model: PipelineModel,
+    out_dir: str,
+    parallel_jobs: int = 4,
 ) -> dict:
-    """Write every report table under ``out_dir``; return name -> path."""
-    return {
-        name: report_sink(df, out_dir, name) for name, df in report_tables(spark, prepared, scored, model).items()
-    }
+    """Write every report table under ``out_dir``; return name -> path.
+
+    The tables are independent small jobs, so up to ``parallel_jobs`` of them
+    are submitted at once from driver threads and share the cluster's cores.
+    """
+    tables = report_tables(spark, prepared, scored, model)
+    with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
+        futures = {name: pool.submit(report_sink, df, out_dir, name) for name, df in tables.items()}
+        return {name: future.result() for name, future in futures.items()}
