@@ -5,7 +5,7 @@ its declared schema and returns a lazy DataFrame.  Repeated export rows count
 each time everywhere (the export's duplicates are real deliveries of the same
 record and the class balance is computed over them as stored).
 
-Beside each table is its reference SQL (DuckDB dialect, tables as views named
+Beside each table is its check SQL (DuckDB dialect, tables as views named
 after the Parquet files) that the tests run as an independent check.
 """
 

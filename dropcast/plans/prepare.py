@@ -200,7 +200,7 @@ def weights_table(clean: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) for the tables above, used by the tests to
+# Check SQL (DuckDB dialect) for the tables above, used by the tests to
 # check the Spark plans against an independent engine.  Tables are views named
 # after the Parquet files.
 

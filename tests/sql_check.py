@@ -1,4 +1,4 @@
-"""Helpers to run reference SQL in DuckDB and compare it with a Spark result."""
+"""Helpers to run check SQL in DuckDB and compare it with a Spark result."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Activity-log rate reports against their reference SQL run in DuckDB."""
+"""Activity-log rate reports against their check SQL run in DuckDB."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ import os
 import pytest
 
 from dropcast.plans import activity_rates as A
-from tests.oracle import assert_same_rows
+from tests.sql_check import assert_same_rows
 
 CASES = {
     "event_rate": (A.event_rate_table, A.EVENT_RATE_SQL),
@@ -20,7 +20,7 @@ CASES = {
 
 @pytest.mark.parametrize("name", sorted(CASES))
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_rates_match_reference_sql(spark, data_root, folder, name):
+def test_rates_match_check_sql(spark, data_root, folder, name):
     data_dir = os.path.join(data_root, folder)
     if not os.path.isdir(data_dir):
         pytest.skip(f"{folder} not present")

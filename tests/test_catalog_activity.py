@@ -1,4 +1,4 @@
-"""Catalog and clickstream joins against their reference SQL run in DuckDB."""
+"""Catalog and clickstream joins against their check SQL run in DuckDB."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ import os
 import pytest
 
 from dropcast.plans import catalog_activity as C
-from tests.oracle import assert_same_rows
+from tests.sql_check import assert_same_rows
 
 CASES = {
     "course_catalog_completion": (C.course_catalog_completion_table, C.COURSE_CATALOG_COMPLETION_SQL),
@@ -17,7 +17,7 @@ CASES = {
 
 @pytest.mark.parametrize("name", sorted(CASES))
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_join_matches_reference_sql(spark, data_root, folder, name):
+def test_join_matches_check_sql(spark, data_root, folder, name):
     data_dir = os.path.join(data_root, folder)
     if not os.path.isdir(data_dir):
         pytest.skip(f"{folder} not present")

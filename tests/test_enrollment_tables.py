@@ -1,4 +1,4 @@
-"""Each enrollment table against its reference SQL run in DuckDB, on sf0.01 and on the odd-rows copy."""
+"""Each enrollment table against its check SQL run in DuckDB, on sf0.01 and on the odd-rows copy."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ import pytest
 
 from dropcast.plans import enrollment_tables as T
 from dropcast.plans import prepare as P
-from tests.oracle import assert_same_rows
+from tests.sql_check import assert_same_rows
 
 CASES = {
     "enrollment_scan": (T.enrollment_scan_table, T.ENROLLMENT_SCAN_SQL),
@@ -53,7 +53,7 @@ CASES = {
 
 @pytest.mark.parametrize("name", sorted(CASES))
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_table_matches_reference_sql(spark, data_root, folder, name):
+def test_table_matches_check_sql(spark, data_root, folder, name):
     data_dir = os.path.join(data_root, folder)
     if not os.path.isdir(data_dir):
         pytest.skip(f"{folder} not present")
