@@ -1,6 +1,6 @@
 """The report tables behind the completion charts, written as Parquet tables.
 
-Each chart of the original report becomes one table under ``out_dir/<name>``:
+Each chart of the completion report is one table under ``out_dir/<name>``:
 class shares, outcome pivots by motivation and by course, feature
 correlations, per-class activity histograms, the confusion matrix, the ROC
 curve and the feature importances.
