@@ -29,6 +29,17 @@ def parse_day_month_year(text: Column | str, century: int = 20) -> Column:
     return F.when(t.rlike(DAY_MONTH_YEAR), F.try_to_date(iso, "yyyy-MM-dd"))
 
 
+def parse_date(text: Column | str, fmt: str = "d/M/yy") -> Column:
+    """Parse date text in ``fmt``; unparseable text gives null under any ANSI setting.
+
+    ``d/M/yy`` uses the strict parser above (20yy years, exact shape); any
+    other pattern goes to ``try_to_date``.
+    """
+    if fmt == "d/M/yy":
+        return parse_day_month_year(text)
+    return F.try_to_date(_col(text), fmt)
+
+
 def span_days(start: Column | str, end: Column | str, default: int = 0) -> Column:
     """Whole days from ``start`` to ``end``; ``default`` when either is null. Negative spans stay."""
     return F.coalesce(F.datediff(_col(end), _col(start)), F.lit(default))

@@ -66,6 +66,18 @@ def text_to_number(df: DataFrame, col: str, default: float = 0.0, out: str | Non
     return df.withColumn(out or col, decimal_text(col, default))
 
 
+def cast_or_default(df: DataFrame, col: str, to: str = "double", default=0.0) -> DataFrame:
+    """Cast ``col`` to ``to`` with ``try_cast``; values that do not cast, and nulls, become ``default``.
+
+    Never raises, whatever the session's ANSI setting; NaN also becomes
+    ``default`` for floating-point targets.
+    """
+    value = F.col(col).try_cast(to)
+    if to in ("double", "float"):
+        value = F.when(~F.isnan(value), value)
+    return df.withColumn(col, F.coalesce(value, F.lit(default).cast(to)))
+
+
 def select_features(
     df: DataFrame,
     features: Sequence[str],

@@ -26,10 +26,20 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
+def assemble_features(df: DataFrame, features: Sequence[str], out: str = "features_raw") -> DataFrame:
+    """Pack ``features`` into one vector column ``out``; rows with a null or NaN feature are skipped."""
+    return VectorAssembler(inputCols=list(features), outputCol=out, handleInvalid="skip").transform(df)
+
+
+def positive_probability(probability: str = "probability") -> Column:
+    """The probability of class 1 out of MLlib's probability vector column."""
+    return vector_to_array(probability)[1]
+
+
 def completion_pipeline(
     features: Sequence[str],
     label: str,
@@ -111,7 +121,7 @@ def predict(model: PipelineModel, df: DataFrame, keep: Sequence[str] = ()) -> Da
         *keep,
         raw[1].alias("margin"),
         prob[0].alias("p0"),
-        prob[1].alias("p1"),
+        positive_probability("probability").alias("p1"),
         F.col("prediction").cast("double").alias("prediction"),
     )
 

@@ -30,6 +30,11 @@ def windowed_counts(events: DataFrame, ts: str, window: str, watermark: str) ->
     )
 
 
+def event_rate_stream(stream: DataFrame, ts: str, window: str = "1 second", watermark: str = "10 minutes") -> DataFrame:
+    """Per-window counts of an unbounded event stream with bounded state; events behind the watermark are dropped."""
+    return windowed_counts(stream, ts, window, watermark)
+
+
 def rate_stream(
     spark: SparkSession,
     source_dir: str,

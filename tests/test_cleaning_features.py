@@ -123,3 +123,19 @@ def test_log_count_exact(spark):
     df = spark.createDataFrame([(0,), (200,)], "n int")
     vals = [r[0] for r in df.select(F.log1p(F.col("n").cast("double"))).collect()]
     assert vals[0] == 0.0 and math.isclose(vals[1], math.log(201))
+
+
+def test_cast_or_default(spark, ansi):
+    from dropcast.operators.cleaning import cast_or_default
+
+    df = spark.createDataFrame([("1.5",), ("x",), (None,), ("NaN",)], "v string")
+    got = [r["v"] for r in cast_or_default(df, "v", "double", 0.0).collect()]
+    assert got == [1.5, 0.0, 0.0, 0.0]
+
+
+def test_parse_date_other_formats(spark, ansi):
+    from dropcast.functions.dates import parse_date
+
+    df = spark.createDataFrame([("2013-03-04",), ("2013-02-31",), ("junk",)], "s string")
+    got = [r[0] for r in df.select(parse_date("s", "yyyy-MM-dd").cast("string")).collect()]
+    assert got == ["2013-03-04", None, None]

@@ -115,3 +115,10 @@ def test_report_tables_job_writes_every_table(spark, sf01_dir):
     assert manifest["confusion_matrix"] == 4
     assert manifest["feature_importance"] == 12
     assert manifest["activity_histograms"] == 4 * 2 * 40
+
+
+def test_assemble_features_skips_incomplete_rows(spark):
+    from dropcast.operators.model import assemble_features
+
+    df = spark.createDataFrame([(1.0, 2.0), (None, 1.0), (float("nan"), 1.0)], "a double, b double")
+    assert assemble_features(df, ["a", "b"]).count() == 1
