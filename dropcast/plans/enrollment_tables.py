@@ -11,6 +11,8 @@ after the Parquet files) that the tests run as an independent check.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,6 +55,8 @@ from dropcast.sources.sinks import read_report, report_sink
 from dropcast.sources.tables import read_enrollments, table_path
 from dropcast.session import named_dir
 
+LOG = logging.getLogger("dropcast")
+
 RAW_COLUMNS_SQL = (
     "enrollment_id, learner_id, course_id, Completed_or_Not, viewed, explored, ndays_act, nevents, nplay_video, "
     "nchapters, nforum_posts, grade, e_value, v_value, gender, start_time_DI, last_event_DI, Motivation_Label, "
@@ -69,8 +73,14 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enrollment_scan_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every stored export row with the declared names and types, values untouched."""
-    return _raw(spark, data_dir)
+    """Every stored export row with the declared names and types, values untouched.
+
+    Reports the number of rows loaded; on Parquet the count comes from the
+    file footers, so it costs no data scan.
+    """
+    df = _raw(spark, data_dir)
+    LOG.info("enrollment export %s: %d rows loaded", data_dir, df.count())
+    return df
 
 
 ENROLLMENT_SCAN_SQL = f"SELECT {RAW_COLUMNS_SQL} FROM enrollments"

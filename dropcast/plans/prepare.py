@@ -15,6 +15,8 @@ in every report and in the class weights; only the model skips them.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +36,8 @@ from dropcast.operators.profile import row_audit
 from dropcast.sources.sinks import report_sink
 from dropcast.sources.tables import read_enrollments, table_path
 
+LOG = logging.getLogger("dropcast")
+
 PREPARED_COLUMNS = (
     R.ENROLLMENT_ID,
     R.LEARNER_ID,
@@ -156,6 +160,7 @@ def prepare_job(spark: SparkSession, input_path: str, out_dir: str) -> dict:
     ).first()
     n_loaded, n_clean, n_pos = totals_row["n_loaded"], totals_row["n_clean"], totals_row["n_positive"]
     n_neg = n_clean - n_pos
+    LOG.info("enrollment export %s: %d rows loaded, %d kept by the cleaning", input_path, n_loaded, n_clean)
     if n_pos == 0 or n_neg == 0:
         raise ValueError(f"class weights need both classes; clean rows: {n_pos} completed, {n_neg} dropped out")
     w_pos, w_neg = n_clean / (2.0 * n_pos), n_clean / (2.0 * n_neg)
