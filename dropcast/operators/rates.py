@@ -14,7 +14,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dropcast.functions.buckets import bucket_index
 
 
 def event_rate(df: DataFrame, ts: str, window: str = "1 second") -> DataFrame:
@@ -58,6 +57,49 @@ def _delay_micros(delay: str) -> Column:
     return F.unix_micros(F.lit("1970-01-01 00:00:00").cast("timestamp") + F.expr(f"INTERVAL {delay}"))
 
 
+def _arrival_range(df: DataFrame, arrival: str, tiebreak: str, k: int) -> Column:
+    """Range number 0.. in (arrival, tiebreak) order, with ranges of about len(df) / k rows each.
+
+    Cut points come from approximate quantiles of the arrival time.  An
+    arrival time that fills more than one range (many events stamped with the
+    same time) would otherwise land whole in one range; such a time gets
+    ranges of its own, cut at quantiles of the tie-break column among its
+    rows.  Only cut points reach the driver (at most about 2k numbers).
+    """
+    t = F.unix_micros(F.col(arrival)).cast("double")
+    if k <= 1:
+        return F.lit(0)
+    probs = [i / k for i in range(1, k)]
+    raw = [c for c in df.select(t.alias("t")).approxQuantile("t", probs, 1.0 / (4 * k)) if c is not None]
+    heavy = sorted({c for c in raw if raw.count(c) > 1})
+    # Boundaries are (time, tie, closed): a row belongs after a boundary when
+    # (t, e) >= (time, tie); tie None means "any e" (a new time starts there),
+    # closed=True after a heavy time means "t > time".
+    bounds = [(c, None, False) for c in sorted(set(raw))]
+    for c in heavy:
+        rows = df.filter(t == F.lit(c)).select(F.col(tiebreak).cast("double").alias("e"))
+        ties = sorted({v for v in rows.approxQuantile("e", probs, 1.0 / (4 * k)) if v is not None})
+        bounds += [(c, v, False) for v in ties] + [(c, None, True)]
+    bounds.sort(key=lambda b: (b[0], 1 if b[2] else 0, -float("inf") if b[1] is None else b[1]))
+    e = F.col(tiebreak).cast("double")
+
+    def before(b) -> Column:
+        time, tie, closed = b
+        if closed:
+            return t <= F.lit(time)
+        if tie is None:
+            return t < F.lit(time)
+        return (t < F.lit(time)) | ((t == F.lit(time)) & (e < F.lit(tie)))
+
+    def build(lo: int, hi: int) -> Column:
+        if lo == hi:
+            return F.lit(lo)
+        mid = (lo + hi) // 2
+        return F.when(before(bounds[mid]), build(lo, mid)).otherwise(build(mid + 1, hi))
+
+    return build(0, len(bounds))
+
+
 def flag_late(
     df: DataFrame,
     event_time: str,
@@ -69,19 +111,15 @@ def flag_late(
 ) -> DataFrame:
     """Add ``out``: the event time is more than ``delay`` before the largest event time of earlier arrivals.
 
-    Arrival order is ``(arrival, tiebreak)``.  Plan: approximate quantiles of
-    the arrival time cut the log into ``ranges`` balanced ranges (only the cut
-    points reach the driver); one small aggregate gives each range's maximum
-    and a window over those few rows the maximum of all earlier ranges; the
-    running maximum inside each range is a window partitioned by range.
+    Arrival order is ``(arrival, tiebreak)``.  Plan: approximate quantiles cut
+    the arrival order into about ``ranges`` balanced ranges (only the cut
+    points reach the driver, and a heavily repeated arrival time is split by
+    the tie-break); one small aggregate gives each range's maximum and a window
+    over those few rows the maximum of all earlier ranges; the running maximum
+    inside each range is a window partitioned by range.
     """
     k = ranges or max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "8")))
-    arrival_us = F.unix_micros(F.col(arrival)).cast("double")
-    cuts = []
-    if k > 1:
-        probs = [i / k for i in range(1, k)]
-        cuts = [c for c in df.select(arrival_us.alias("a")).approxQuantile("a", probs, 1.0 / (4 * k)) if c is not None]
-    ranged = df.withColumn("_range", bucket_index(arrival_us, cuts))
+    ranged = df.withColumn("_range", _arrival_range(df, arrival, tiebreak, k))
     range_max = ranged.groupBy("_range").agg(F.max(event_time).alias("_range_max"))
     earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     prior_ranges = range_max.select("_range", F.max("_range_max").over(earlier).alias("_before_range"))

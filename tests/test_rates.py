@@ -60,3 +60,31 @@ def test_audit_counts_every_copy(spark):
     got = {r["event_type"]: (r["n"], r["n_late"]) for r in late_event_audit(
         df, "event_type", "event_time", "received_at", "event_id").collect()}
     assert got == {"a": (51, 50), "b": (1, 0)}
+
+
+def test_late_flags_with_a_heavy_arrival_time(spark):
+    from pyspark.sql import functions as F
+
+    from dropcast.operators.rates import _arrival_range
+
+    rnd = random.Random(11)
+    rows = []
+    stamp = T0 + dt.timedelta(hours=1)
+    for i in range(900):
+        # A third of the events share one arrival time, as after a bulk load.
+        arrival = stamp if i % 3 == 0 else T0 + dt.timedelta(seconds=i * 7)
+        event = arrival - dt.timedelta(seconds=rnd.choice([0, 5, 900, 2000]))
+        rows.append((i, event, arrival))
+    df = spark.createDataFrame(rows, "event_id long, event_time timestamp, received_at timestamp")
+    got = {
+        (r["event_id"], r["is_late"])
+        for r in flag_late(df, "event_time", "received_at", "event_id", "10 minutes", ranges=6).collect()
+    }
+    ordered = sorted(rows, key=lambda r: (r[2], r[0]))
+    expected, best = set(), None
+    for r in ordered:
+        expected.add((r[0], best is not None and r[1] < best - dt.timedelta(minutes=10)))
+        best = r[1] if best is None else max(best, r[1])
+    assert got == expected
+    sizes = [r["count"] for r in df.groupBy(_arrival_range(df, "received_at", "event_id", 6).alias("g")).count().collect()]
+    assert max(sizes) <= 2 * len(rows) / 6
