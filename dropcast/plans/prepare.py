@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from dropcast import recipe as R
 from dropcast.functions.dates import parse_day_month_year, span_days
 from dropcast.functions.numeric import decimal_text, flag_above, flag_equals, guarded_ratio, log_count
-from dropcast.operators.balance import class_totals, weight_literal, weights_from_totals
+from dropcast.operators.balance import attach_weights, class_totals, weight_literal, weights_from_totals
 from dropcast.operators.cleaning import (
     drop_missing,
     fill_defaults,
@@ -107,8 +107,6 @@ def prepare_enrollments(raw: DataFrame) -> DataFrame:
     Weights come from one global aggregate over all clean rows (two numbers),
     broadcast back to the rows.
     """
-    from dropcast.operators.balance import attach_weights
-
     clean = clean_enrollments(raw).transform(engagement_features)
     weighted = attach_weights(clean, R.LABEL, out=R.WEIGHT, positive=R.POSITIVE, negative=R.NEGATIVE)
     return weighted.select(*PREPARED_COLUMNS)
