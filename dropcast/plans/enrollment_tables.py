@@ -35,6 +35,7 @@ from dropcast.operators.profile import (
 from dropcast.operators.sampling import assign_split, keyed_sample
 from dropcast.plans.prepare import (
     CLEAN_ENROLLMENTS_SQL,
+    DECIMAL_TEXT_SQL,
     FEATURES_SQL,
     GRADE_VALUE_SQL,
     LAST_DATE_SQL,
@@ -161,7 +162,7 @@ def _rule_sql() -> str:
         "ndays_invalid": "(ndays_act IS NULL OR ndays_act < 0)",
         "nevents_invalid": "(nevents IS NULL OR nevents < 0)",
         "video_placeholder": "COALESCE(nplay_video = 197757, false)",
-        "grade_unreadable": f"(grade IS NULL OR NOT regexp_matches(grade, '{_grade_pattern()}'))",
+        "grade_unreadable": f"(grade IS NULL OR NOT regexp_matches(grade, '{DECIMAL_TEXT_SQL}'))",
         "start_date_unparsed": f"(({START_DATE_SQL}) IS NULL)",
         "last_date_unparsed": f"(({LAST_DATE_SQL}) IS NULL)",
     }
@@ -173,12 +174,6 @@ def _rule_sql() -> str:
     return "\nUNION ALL\n".join(parts)
 
 
-def _grade_pattern() -> str:
-    from dropcast.plans.prepare import DECIMAL_TEXT_SQL
-
-    return DECIMAL_TEXT_SQL
-
-
 CLEANING_RULE_AUDIT_SQL = _rule_sql()
 
 
