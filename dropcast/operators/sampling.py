@@ -30,13 +30,28 @@ def assign_split(
 
 
 def train_test_split(
-    df: DataFrame, key: str, train_fraction: float = 0.8, seed: int = 42, purpose: str = "split"
+    df: DataFrame, key: str | None, train_fraction: float = 0.8, seed: int = 42, purpose: str = "split"
 ) -> tuple[DataFrame, DataFrame]:
-    """Disjoint training and test DataFrames that together hold every row."""
+    """Disjoint training and test DataFrames that together hold every row.
+
+    With ``key`` the split is a pure function of the key.  Without one it falls
+    back to ``randomSplit``, whose rows depend on the partitioning: persist
+    ``df`` first so both sides see the same input.
+    """
+    if key is None:
+        train, test = df.randomSplit([train_fraction, 1.0 - train_fraction], seed)
+        return train, test
     keep = keyed_keep(purpose, seed, key, train_fraction)
     return df.filter(keep), df.filter(~keep)
 
 
-def keyed_sample(df: DataFrame, key: str, fraction: float = 0.3, seed: int = 42, purpose: str = "sample") -> DataFrame:
-    """Sample without replacement: rows whose key hash falls below ``fraction``."""
+def keyed_sample(
+    df: DataFrame, key: str | None, fraction: float = 0.3, seed: int = 42, purpose: str = "sample"
+) -> DataFrame:
+    """Sample without replacement: rows whose key hash falls below ``fraction``.
+
+    Without ``key`` this is Spark's Bernoulli ``sample``, which depends on the partitioning.
+    """
+    if key is None:
+        return df.sample(withReplacement=False, fraction=fraction, seed=seed)
     return df.filter(keyed_keep(purpose, seed, key, fraction))

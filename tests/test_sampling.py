@@ -33,3 +33,12 @@ def test_sample_independent_of_split(spark):
     share_in_train = sample.join(train, "k").count() / sample.count()
     assert 0.75 < share_in_train < 0.85
     assert 0.27 < sample.count() / 20000 < 0.33
+
+
+def test_unkeyed_fallbacks_are_disjoint_and_complete(spark):
+    df = spark.range(0, 3000).withColumnRenamed("id", "k").persist()
+    train, test = train_test_split(df, None)
+    assert train.count() + test.count() == 3000
+    assert train.join(test, "k").count() == 0
+    assert 500 < keyed_sample(df, None, 0.3).count() < 1300
+    df.unpersist()
