@@ -102,8 +102,12 @@ def roc_table(
     k = buckets or _bucket_count(scored)
     cuts = []
     if k > 1:
+        # Cut points from the raw scores: a one-column scan, no shuffle.  A score
+        # shared by many rows collapses to one per-score row, so its bucket only
+        # gets smaller.
         probs = [i / k for i in range(1, k)]
-        cuts = [c for c in counts.approxQuantile("threshold", probs, 1.0 / (4 * k)) if c is not None]
+        raw = scored.select(F.col(score).cast("double").alias("s")).filter(F.col("s").isNotNull())
+        cuts = sorted({c for c in raw.approxQuantile("s", probs, 1.0 / (4 * k)) if c is not None})
     with_bucket = counts.withColumn("bucket", bucket_index(F.col("threshold"), cuts))
     per_bucket = with_bucket.groupBy("bucket").agg(F.sum("p").alias("bp"), F.sum("n").alias("bn"))
     higher = Window.orderBy(F.col("bucket").desc()).rowsBetween(Window.unboundedPreceding, -1)

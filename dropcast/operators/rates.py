@@ -108,6 +108,7 @@ def flag_late(
     delay: str = "10 minutes",
     ranges: int | None = None,
     out: str = "is_late",
+    cuts_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``out``: the event time is more than ``delay`` before the largest event time of earlier arrivals.
 
@@ -116,10 +117,13 @@ def flag_late(
     points reach the driver, and a heavily repeated arrival time is split by
     the tie-break); one small aggregate gives each range's maximum and a window
     over those few rows the maximum of all earlier ranges; the running maximum
-    inside each range is a window partitioned by range.
+    inside each range is a window partitioned by range.  ``cuts_from`` (default
+    ``df``) is the DataFrame whose arrival times place the cut points, e.g. the
+    raw log when ``df`` is derived from it by an aggregation.
     """
     k = ranges or max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "8")))
-    ranged = df.withColumn("_range", _arrival_range(df, arrival, tiebreak, k))
+    source = cuts_from if cuts_from is not None else df
+    ranged = df.withColumn("_range", _arrival_range(source, arrival, tiebreak, k))
     range_max = ranged.groupBy("_range").agg(F.max(event_time).alias("_range_max"))
     earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     prior_ranges = range_max.select("_range", F.max("_range_max").over(earlier).alias("_before_range"))
@@ -145,7 +149,9 @@ def late_event_audit(
     """
     keys = [by, event_time, arrival, tiebreak]
     copies = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_copies"))
-    flagged = flag_late(copies, event_time, arrival, tiebreak, delay)
+    # Cut points come from the stored log (a one-column scan) rather than from
+    # the collapsed rows, which would repeat the shuffle.
+    flagged = flag_late(copies, event_time, arrival, tiebreak, delay, cuts_from=df.select(arrival, tiebreak))
     return flagged.groupBy(by).agg(
         F.sum("_copies").alias("n"), F.sum(F.when(F.col("is_late"), F.col("_copies")).otherwise(0)).alias("n_late")
     ).withColumn("late_share", F.col("n_late") / F.col("n"))
