@@ -44,11 +44,11 @@ def test_coefficients_match_newton(spark, sf01_dir):
     mean, std = x.mean(0), x.std(0, ddof=1)
     scaled = np.where(std > 0, (x - mean) / np.where(std > 0, std, 1.0), 0.0)
     theta = newton_fit(scaled, train[R.LABEL].to_numpy(float), train[R.WEIGHT].to_numpy(float), R.REG_PARAM)
-    assert params["(intercept)"]["coefficient"] == pytest.approx(theta[0], rel=2e-3, abs=2e-3)
+    assert params["(intercept)"]["coefficient"] == pytest.approx(theta[0], rel=0, abs=2e-5)
     for j, f in enumerate(R.FEATURES):
         assert params[f]["mean"] == pytest.approx(mean[j], rel=1e-9)
         assert params[f]["std"] == pytest.approx(std[j], rel=1e-9)
-        assert params[f]["coefficient"] == pytest.approx(theta[j + 1], rel=2e-3, abs=2e-3)
+        assert params[f]["coefficient"] == pytest.approx(theta[j + 1], rel=0, abs=2e-5)
 
 
 def test_statistics_agree_with_scaler(spark, sf01_dir):
