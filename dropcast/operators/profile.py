@@ -96,28 +96,31 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
     Plan (the distributed Gram-matrix method): one small aggregate gives each
     column's mean (k numbers to the driver), used to shift the values for
-    numerical stability; then every task turns its Arrow batches into k x k
-    matrices of pairwise-complete counts, sums, squares, products, minima and
-    maxima with NumPy matrix products, and Spark adds up the k^2 cells across
-    tasks.  Work per row is one pass over k columns; nothing proportional to
+    numerical stability; then every task reduces its Arrow batches to one
+    row of k x k matrices of pairwise-complete counts, sums, squares,
+    products, minima and maxima (NumPy matrix products), and Spark adds up
+    the k^2 cells across tasks.  Work per row is one pass over k columns; nothing proportional to
     the data size reaches one task or the driver.
     """
     cols = list(cols)
     k = len(cols)
 
     def pair_sums(batches):
-        """Per Arrow batch: pairwise-complete sums as flattened k x k matrices (one output row per batch).
-
-        With m the presence mask and z the values (0 where absent), entry (i, j) of
-        ``n`` counts rows where both columns are present, ``sx`` sums column i over
-        those rows, ``sxx`` sums its squares and ``sxy`` sums the products; every
-        one is a matrix product over the batch.  ``lo``/``hi`` hold column i's
-        minimum and maximum over the same rows, so constant columns are recognised
-        exactly rather than through a rounding-prone variance.
+        """All Arrow batches of one task -> one row of pairwise-complete sums as flattened k x k matrices.
+
+        With m the presence mask and z the values (0 where absent), entry (i, j)
+        of ``n`` counts rows where both columns are present, ``sx`` sums column
+        i over those rows, ``sxx`` its squares and ``sxy`` the products; each is
+        a matrix product per batch, added up over the task.  ``lo``/``hi`` hold
+        column i's minimum and maximum over the same rows, so a constant column
+        is recognised exactly rather than through a rounding-prone variance.
         """
         import numpy as np
         import pandas as pd
 
+        n = sx = sxx = sxy = None
+        lo = np.full((k, k), np.inf)
+        hi = np.full((k, k), -np.inf)
         for pdf in batches:
             x = pdf.to_numpy(dtype="float64", na_value=np.nan)
             if x.shape[0] == 0:
@@ -125,18 +128,22 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
             present = ~np.isnan(x)
             m = present.astype("float64")
             z = np.where(present, x, 0.0)
-            lo = np.empty((k, k))
-            hi = np.empty((k, k))
+            parts = (m.T @ m, z.T @ m, (z * z).T @ m, z.T @ z)
+            if n is None:
+                n, sx, sxx, sxy = parts
+            else:
+                n, sx, sxx, sxy = n + parts[0], sx + parts[1], sxx + parts[2], sxy + parts[3]
             for j in range(k):
                 rows = present & present[:, [j]]
-                lo[:, j] = np.where(rows, x, np.inf).min(axis=0)
-                hi[:, j] = np.where(rows, x, -np.inf).max(axis=0)
+                lo[:, j] = np.minimum(lo[:, j], np.where(rows, x, np.inf).min(axis=0))
+                hi[:, j] = np.maximum(hi[:, j], np.where(rows, x, -np.inf).max(axis=0))
+        if n is not None:
             yield pd.DataFrame(
                 {
-                    "n": [(m.T @ m).ravel()],
-                    "sx": [(z.T @ m).ravel()],
-                    "sxx": [((z * z).T @ m).ravel()],
-                    "sxy": [(z.T @ z).ravel()],
+                    "n": [n.ravel()],
+                    "sx": [sx.ravel()],
+                    "sxx": [sxx.ravel()],
+                    "sxy": [sxy.ravel()],
                     "lo": [lo.ravel()],
                     "hi": [hi.ravel()],
                 }
