@@ -138,14 +138,19 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
                 lo[:, j] = np.minimum(lo[:, j], np.where(rows, x, np.inf).min(axis=0))
                 hi[:, j] = np.maximum(hi[:, j], np.where(rows, x, -np.inf).max(axis=0))
         if n is not None:
+            # Transposes give cell (i, j) column j's sums over the same rows.
             yield pd.DataFrame(
                 {
                     "n": [n.ravel()],
                     "sx": [sx.ravel()],
                     "sxx": [sxx.ravel()],
+                    "sy": [sx.T.ravel()],
+                    "syy": [sxx.T.ravel()],
                     "sxy": [sxy.ravel()],
                     "lo": [lo.ravel()],
                     "hi": [hi.ravel()],
+                    "lo_y": [lo.T.ravel()],
+                    "hi_y": [hi.T.ravel()],
                 }
             )
 
@@ -154,20 +159,18 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     shift = [float(means[f"m{i}"]) if means[f"m{i}"] is not None else 0.0 for i in range(k)]
     centered = values.select(*[(F.col(f"c{i}") - F.lit(shift[i])).alias(f"c{i}") for i in range(k)])
     matrix = T.ArrayType(T.DoubleType())
-    schema = T.StructType([T.StructField(name, matrix) for name in ("n", "sx", "sxx", "sxy", "lo", "hi")])
+    fields = ("n", "sx", "sxx", "sy", "syy", "sxy", "lo", "hi", "lo_y", "hi_y")
+    schema = T.StructType([T.StructField(name, matrix) for name in fields])
     # pair_sums is a closure, so it travels to the Python workers by value.
     partial = centered.mapInPandas(pair_sums, schema)
-    cells = partial.select(F.posexplode(F.arrays_zip("n", "sx", "sxx", "sxy", "lo", "hi")).alias("cell", "v"))
+    cells = partial.select(F.posexplode(F.arrays_zip(*fields)).alias("cell", "v"))
     sums = cells.groupBy("cell").agg(
-        F.sum("v.n").alias("n"),
-        F.sum("v.sx").alias("sx"),
-        F.sum("v.sxx").alias("sxx"),
-        F.sum("v.sxy").alias("sxy"),
+        *[F.sum(f"v.{f}").alias(f) for f in ("n", "sx", "sxx", "sy", "syy", "sxy")],
         F.min("v.lo").alias("lo"),
         F.max("v.hi").alias("hi"),
+        F.min("v.lo_y").alias("lo_y"),
+        F.max("v.hi_y").alias("hi_y"),
     )
-    # Cell (i, j) holds column i's sums over rows where i and j are present;
-    # the transposed cell (j, i) holds column j's sums over the same rows.
     # Every one of the k x k cells is reported, also when no row reached it.
     index = df.sparkSession.range(k * k).select(F.col("id").cast("int").alias("cell"))
     grid = index.join(sums, "cell", "left").select(
@@ -176,13 +179,13 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
         F.coalesce(F.col("n"), F.lit(0.0)).alias("n"),
         "sx",
         "sxx",
+        "sy",
+        "syy",
         "sxy",
         "lo",
         "hi",
-    )
-    other = grid.select(
-        F.col("j").alias("i"), F.col("i").alias("j"), F.col("sx").alias("sy"), F.col("sxx").alias("syy"),
-        F.col("lo").alias("lo_y"), F.col("hi").alias("hi_y"),
+        "lo_y",
+        "hi_y",
     )
     n = F.col("n")
     var_x = F.col("sxx") - F.col("sx") * F.col("sx") / n
@@ -192,11 +195,18 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     r = F.when(defined & (F.col("i") == F.col("j")), F.lit(1.0)).when(
         defined, F.least(F.lit(1.0), F.greatest(F.lit(-1.0), cov / F.sqrt(var_x * var_y)))
     )
+    # r comes from the upper triangle only and is mirrored, so r(a, b) = r(b, a) exactly.
+    upper = grid.filter(F.col("i") <= F.col("j")).select("i", "j", r.alias("r"))
+    ij = F.struct(F.col("i").alias("a"), F.col("j").alias("b"))
+    ji = F.struct(F.col("j").alias("a"), F.col("i").alias("b"))
+    mirrored = upper.select(
+        F.explode(F.when(F.col("i") == F.col("j"), F.array(ij)).otherwise(F.array(ij, ji))).alias("ab"), "r"
+    )
     names = F.array(*[F.lit(c) for c in cols])
-    return grid.join(other, ["i", "j"]).select(
-        F.element_at(names, F.col("i") + 1).alias("col_a"),
-        F.element_at(names, F.col("j") + 1).alias("col_b"),
-        r.alias("r"),
+    return mirrored.select(
+        F.element_at(names, F.col("ab.a") + 1).alias("col_a"),
+        F.element_at(names, F.col("ab.b") + 1).alias("col_b"),
+        "r",
     )
 
 
@@ -215,8 +225,8 @@ def class_histogram(
     density = n / (values of that class * bin width).
 
     Plan: unpivot -> one aggregate for ranges (a handful of rows, broadcast) ->
-    bin each value -> one aggregate of counts, from which the full bin grid
-    (bins x pairs rows) is built and joined back.
+    bin each value -> one aggregate of counts -> per pair, its at most
+    ``bins`` counts gathered into a map and expanded to every bin.
     """
     long = df.select(
         F.col(label).alias("label"),
@@ -244,8 +254,10 @@ def class_histogram(
         .when((guess < bins - 1) & (x >= lo0 + (guess + 1) * w), guess + 1)
         .otherwise(guess)
     )
-    # Range columns ride along as grouping keys (they are fixed per pair), so
-    # the bin grid below is built from this one aggregate: two passes in all.
+    # Range columns ride along as grouping keys (they are fixed per pair).  The
+    # non-empty bins of each pair (at most ``bins`` rows) are then gathered into
+    # one map per pair and expanded to every bin, so empty bins appear without
+    # joining the counts back to a separately built grid.
     keys = ["feature", "label", "n_class", "lo0", "hi0", "width"]
     counts = (
         long.join(F.broadcast(ranges), ["feature", "label"])
@@ -253,30 +265,25 @@ def class_histogram(
         .groupBy(*keys, "bin")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    grid = counts.select(*keys).distinct().select(
-        *keys, F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin")
-    )
+    per_pair = counts.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("bin", "n"))).alias("bin_n"))
+    expanded = per_pair.select(*keys, "bin_n", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
     lo = F.col("lo0") + F.col("bin") * F.col("width")
     hi = F.when(F.col("bin") == bins - 1, F.col("hi0")).otherwise(F.col("lo0") + (F.col("bin") + 1) * F.col("width"))
-    n = F.coalesce(F.col("n"), F.lit(0)).cast("bigint")
-    return (
-        grid.join(counts.select("feature", "label", "bin", "n"), ["feature", "label", "bin"], "left")
-        .select(
-            "feature",
-            F.col("label").cast("int").alias("label"),
-            F.col("bin").cast("int").alias("bin"),
-            lo.alias("lo"),
-            hi.alias("hi"),
-            n.alias("n"),
-            "n_class",
-        )
-        .select(
-            "feature",
-            "label",
-            "bin",
-            "lo",
-            "hi",
-            "n",
-            (F.col("n") / (F.col("n_class") * (F.col("hi") - F.col("lo")))).alias("density"),
-        )
+    n = F.coalesce(F.element_at("bin_n", F.col("bin")), F.lit(0)).cast("bigint")
+    return expanded.select(
+        "feature",
+        F.col("label").cast("int").alias("label"),
+        F.col("bin").cast("int").alias("bin"),
+        lo.alias("lo"),
+        hi.alias("hi"),
+        n.alias("n"),
+        "n_class",
+    ).select(
+        "feature",
+        "label",
+        "bin",
+        "lo",
+        "hi",
+        "n",
+        (F.col("n") / (F.col("n_class") * (F.col("hi") - F.col("lo")))).alias("density"),
     )
