@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from dropcast import recipe as R
 from dropcast.operators.evaluate import confusion_matrix, metrics_summary, roc_curve
 from dropcast.operators.model import feature_importance, fit_logistic, model_parameters, predict, standardize
-from dropcast.plans.enrollment_tables import training_rows, with_split
-from dropcast.plans.prepare import engagement_features, load_clean, model_ready, prepare_job
+from dropcast.plans.enrollment_tables import MODEL_READY_SQL, TRAIN_SQL, training_rows, with_split
+from dropcast.plans.prepare import PREPARED_SQL, engagement_features, load_clean, model_ready, prepare_job
 from dropcast.plans.reports import report_tables_job, write_report_tables
 from dropcast.session import job_dir
 from dropcast.sources.sinks import read_report, report_sink
@@ -61,6 +61,25 @@ def standardized_features_table(spark: SparkSession, data_dir: str) -> DataFrame
     return standardize(fitted_model(spark, data_dir), model_ready_rows(spark, data_dir), keep=[R.ENROLLMENT_ID])
 
 
+def _standardized_sql() -> str:
+    stats = ", ".join(
+        f"avg(CAST({f} AS DOUBLE)) AS m{i}, stddev_samp(CAST({f} AS DOUBLE)) AS s{i}" for i, f in enumerate(R.FEATURES)
+    )
+    scaled = ", ".join(
+        f"CASE WHEN s{i} > 0 THEN (CAST({f} AS DOUBLE) - m{i}) / s{i} ELSE CAST(0 AS DOUBLE) END"
+        for i, f in enumerate(R.FEATURES)
+    )
+    return f"""
+WITH ready AS (SELECT * FROM ({PREPARED_SQL}) p WHERE {MODEL_READY_SQL}),
+st AS (SELECT {stats} FROM ready WHERE {TRAIN_SQL})
+SELECT enrollment_id, [{scaled}] AS scaled FROM ready, st
+"""
+
+
+# Check SQL: every model-ready row scaled with the training rows' means and sample deviations.
+STANDARDIZED_FEATURES_SQL = _standardized_sql()
+
+
 def fit_completion_model_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fitted parameters: per-feature mean, std and coefficient, plus the intercept."""
     return model_parameters(spark, fitted_model(spark, data_dir), R.FEATURES)

@@ -122,3 +122,11 @@ def test_assemble_features_skips_incomplete_rows(spark):
 
     df = spark.createDataFrame([(1.0, 2.0), (None, 1.0), (float("nan"), 1.0)], "a double, b double")
     assert assemble_features(df, ["a", "b"]).count() == 1
+
+
+def test_standardized_features_match_check_sql(spark, sf01_dir):
+    from tests.sql_check import assert_same_rows
+
+    assert_same_rows(
+        M.standardized_features_table(spark, sf01_dir), M.STANDARDIZED_FEATURES_SQL, sf01_dir, rel_tol=1e-9
+    )
