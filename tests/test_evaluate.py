@@ -69,3 +69,11 @@ def test_against_mllib(spark):
     assert m["roc_auc"] == pytest.approx(auc)
     binned = E.roc_auc_binned(df).first()["roc_auc"]
     assert binned == pytest.approx(auc, rel=1e-3)
+
+
+def test_empty_scored_table(spark):
+    df = spark.createDataFrame([], "label int, score double, prediction double")
+    assert E.roc_curve(df).count() == 0
+    assert E.roc_auc(df).first()["roc_auc"] is None
+    assert E.weighted_f1(df).first()["weighted_f1"] is None
+    assert sorted(r["n"] for r in E.confusion_matrix(df).collect()) == [0, 0, 0, 0]

@@ -88,3 +88,13 @@ def test_late_flags_with_a_heavy_arrival_time(spark):
     assert got == expected
     sizes = [r["count"] for r in df.groupBy(_arrival_range(df, "received_at", "event_id", 6).alias("g")).count().collect()]
     assert max(sizes) <= 2 * len(rows) / 6
+
+
+def test_empty_log(spark):
+    from dropcast.operators.rates import late_event_audit
+
+    df = spark.createDataFrame([], "event_id long, event_time timestamp, received_at timestamp, event_type string")
+    assert event_rate(df, "event_time").count() == 0
+    summary = rate_summary(event_rate(df, "event_time")).first()
+    assert summary["n_windows"] is None and summary["total_events"] is None
+    assert late_event_audit(df, "event_type", "event_time", "received_at", "event_id").count() == 0
