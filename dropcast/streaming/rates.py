@@ -60,12 +60,14 @@ def run_rate_stream(
     window: str = "1 second",
     watermark: str = "10 minutes",
     available_now: bool = True,
+    trigger_interval: str = "1 minute",
 ) -> StreamingQuery:
     """Start the rate stream, appending closed windows to ``out_dir``.
 
     With ``available_now`` the query processes everything that has landed and
     stops (call it again later to continue from the checkpoint); otherwise it
-    keeps running on a processing-time trigger and the caller stops it.
+    keeps running with a ``trigger_interval`` processing-time trigger and the
+    caller stops it.
     """
     counts = rate_stream(spark, source_dir, ts, window, watermark)
     writer = (
@@ -74,7 +76,7 @@ def run_rate_stream(
         .option("path", out_dir)
         .option("checkpointLocation", checkpoint_dir)
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger_interval)
     query = writer.start()
     if available_now:
         query.awaitTermination()

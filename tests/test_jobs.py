@@ -59,3 +59,11 @@ def test_activity_rate_job_writes_both_tables(spark, small_dir):
     summary = spark.read.parquet(os.path.join(out, "rate_summary")).first()
     assert summary["total_events"] == rates.agg(F.sum("n")).first()[0]
     assert summary["peak_rate"] == rates.agg(F.max("n")).first()[0]
+
+
+def test_command_line_prepare(spark, small_dir):
+    from dropcast.__main__ import main
+
+    out = tempfile.mkdtemp(prefix="cli-prepare-")
+    result = main(["prepare", "--input", table_path(small_dir, "enrollments"), "--out", out])
+    assert spark.read.parquet(result["prepared_path"]).count() == result["n_clean"]

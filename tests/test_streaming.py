@@ -45,3 +45,21 @@ def test_windowed_counts_on_a_batch(spark):
     df = spark.createDataFrame(rows, ACTIVITY_LOG_SCHEMA)
     got = {r["window_start"]: r["n"] for r in windowed_counts(df, "event_time", "1 minute", "10 minutes").collect()}
     assert got == {T0: 2, T0 + dt.timedelta(minutes=1): 1}
+
+
+def test_continuous_mode_resumes_from_checkpoint(spark):
+    base = tempfile.mkdtemp(prefix="rate-stream-live-")
+    landing, out, ckpt = f"{base}/landing", f"{base}/out", f"{base}/ckpt"
+    _land(spark, landing, [0, 1, 1, 30], 0)
+    query = run_rate_stream(
+        spark, landing, out, ckpt, "event_time", "1 second", "5 seconds", available_now=False, trigger_interval="1 second"
+    )
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    # A later periodic run continues from the same checkpoint and closes the open windows.
+    _land(spark, landing, [90], 10)
+    run_rate_stream(spark, landing, out, ckpt, "event_time", "1 second", "5 seconds")
+    got = {int((r["window_start"] - T0).total_seconds()): r["n"] for r in spark.read.parquet(out).collect()}
+    assert got == {0: 1, 1: 2, 30: 1}
