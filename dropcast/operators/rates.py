@@ -57,18 +57,21 @@ def _delay_micros(delay: str) -> Column:
     return F.unix_micros(F.lit("1970-01-01 00:00:00").cast("timestamp") + F.expr(f"INTERVAL {delay}"))
 
 
-def _arrival_range(df: DataFrame, arrival: str, tiebreak: str, k: int) -> Column:
-    """Range number 0.. in (arrival, tiebreak) order, with ranges of about len(df) / k rows each.
+def _arrival_cuts(df: DataFrame, arrival: str, tiebreak: str, k: int) -> tuple[list, list]:
+    """Cut points of about k balanced ranges in (arrival, tiebreak) order, and the heavy (arrival, tiebreak) keys.
 
     Cut points come from approximate quantiles of the arrival time.  An
     arrival time that fills more than one range (many events stamped with the
     same time) would otherwise land whole in one range; such a time gets
-    ranges of its own, cut at quantiles of the tie-break column among its
-    rows.  Only cut points reach the driver (at most about 2k numbers).
+    ranges of its own, cut at quantiles of the tie-break among its rows.  A
+    tie-break value that repeats among those quantiles marks a single key
+    holding more than a range's worth of rows (a group of stored copies); it
+    is returned so callers can collapse it.  Only cut points reach the driver
+    (at most about 2k numbers).
     """
-    t = F.unix_micros(F.col(arrival)).cast("double")
     if k <= 1:
-        return F.lit(0)
+        return [], []
+    t = F.unix_micros(F.col(arrival)).cast("double")
     probs = [i / k for i in range(1, k)]
     raw = [c for c in df.select(t.alias("t")).approxQuantile("t", probs, 1.0 / (4 * k)) if c is not None]
     heavy = sorted({c for c in raw if raw.count(c) > 1})
@@ -76,11 +79,19 @@ def _arrival_range(df: DataFrame, arrival: str, tiebreak: str, k: int) -> Column
     # (t, e) >= (time, tie); tie None means "any e" (a new time starts there),
     # closed=True after a heavy time means "t > time".
     bounds = [(c, None, False) for c in sorted(set(raw))]
+    hot = []
     for c in heavy:
         rows = df.filter(t == F.lit(c)).select(F.col(tiebreak).cast("double").alias("e"))
-        ties = sorted({v for v in rows.approxQuantile("e", probs, 1.0 / (4 * k)) if v is not None})
-        bounds += [(c, v, False) for v in ties] + [(c, None, True)]
+        ties = [v for v in rows.approxQuantile("e", probs, 1.0 / (4 * k)) if v is not None]
+        hot += [(c, v) for v in sorted(set(ties)) if ties.count(v) > 1]
+        bounds += [(c, v, False) for v in sorted(set(ties))] + [(c, None, True)]
     bounds.sort(key=lambda b: (b[0], 1 if b[2] else 0, -float("inf") if b[1] is None else b[1]))
+    return bounds, hot
+
+
+def _range_column(bounds: list, arrival: str, tiebreak: str) -> Column:
+    """Range number (count of boundaries at or before the row) as a balanced CASE tree."""
+    t = F.unix_micros(F.col(arrival)).cast("double")
     e = F.col(tiebreak).cast("double")
 
     def before(b) -> Column:
@@ -100,6 +111,16 @@ def _arrival_range(df: DataFrame, arrival: str, tiebreak: str, k: int) -> Column
     return build(0, len(bounds))
 
 
+def _arrival_range(df: DataFrame, arrival: str, tiebreak: str, k: int) -> Column:
+    """Range number 0.. in (arrival, tiebreak) order, with ranges of about len(df) / k rows each."""
+    bounds, _ = _arrival_cuts(df, arrival, tiebreak, k)
+    return _range_column(bounds, arrival, tiebreak)
+
+
+def _range_count(df: DataFrame) -> int:
+    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "8")))
+
+
 def flag_late(
     df: DataFrame,
     event_time: str,
@@ -108,7 +129,7 @@ def flag_late(
     delay: str = "10 minutes",
     ranges: int | None = None,
     out: str = "is_late",
-    cuts_from: DataFrame | None = None,
+    bounds: list | None = None,
 ) -> DataFrame:
     """Add ``out``: the event time is more than ``delay`` before the largest event time of earlier arrivals.
 
@@ -117,13 +138,12 @@ def flag_late(
     points reach the driver, and a heavily repeated arrival time is split by
     the tie-break); one small aggregate gives each range's maximum and a window
     over those few rows the maximum of all earlier ranges; the running maximum
-    inside each range is a window partitioned by range.  ``cuts_from`` (default
-    ``df``) is the DataFrame whose arrival times place the cut points, e.g. the
-    raw log when ``df`` is derived from it by an aggregation.
+    inside each range is a window partitioned by range.  ``bounds`` takes cut
+    points computed beforehand (see :func:`late_event_audit`).
     """
-    k = ranges or max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "8")))
-    source = cuts_from if cuts_from is not None else df
-    ranged = df.withColumn("_range", _arrival_range(source, arrival, tiebreak, k))
+    if bounds is None:
+        bounds, _ = _arrival_cuts(df, arrival, tiebreak, ranges or _range_count(df))
+    ranged = df.withColumn("_range", _range_column(bounds, arrival, tiebreak))
     range_max = ranged.groupBy("_range").agg(F.max(event_time).alias("_range_max"))
     earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     prior_ranges = range_max.select("_range", F.max("_range_max").over(earlier).alias("_before_range"))
@@ -138,20 +158,35 @@ def flag_late(
 
 
 def late_event_audit(
-    df: DataFrame, by: str, event_time: str, arrival: str, tiebreak: str, delay: str = "10 minutes"
+    df: DataFrame,
+    by: str,
+    event_time: str,
+    arrival: str,
+    tiebreak: str,
+    delay: str = "10 minutes",
+    ranges: int | None = None,
 ) -> DataFrame:
     """``(by, n, n_late, late_share)``: events per group and how many a ``delay`` watermark would drop.
 
     Identical stored copies share one verdict (same arrival key, same event
-    time), so they are first collapsed to one row with a copy count by a
-    partially aggregated group-by: however many copies one event has, it
-    enters the ordered ranges once.
+    time).  A key whose copies would fill more than a range (found by the
+    cut-point pass) is collapsed to one row with a copy count by a partially
+    aggregated group-by over just those rows; every other row goes straight
+    into the ranged window, so the log is shuffled once.
     """
     keys = [by, event_time, arrival, tiebreak]
-    copies = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_copies"))
-    # Cut points come from the stored log (a one-column scan) rather than from
-    # the collapsed rows, which would repeat the shuffle.
-    flagged = flag_late(copies, event_time, arrival, tiebreak, delay, cuts_from=df.select(arrival, tiebreak))
+    slim = df.select(*keys)
+    bounds, hot = _arrival_cuts(slim, arrival, tiebreak, ranges or _range_count(df))
+    t = F.unix_micros(F.col(arrival)).cast("double")
+    e = F.col(tiebreak).cast("double")
+    is_hot = F.lit(False)
+    for c, v in hot:
+        is_hot = is_hot | ((t == F.lit(c)) & (e == F.lit(v)))
+    is_hot = F.coalesce(is_hot, F.lit(False))
+    single = slim.filter(~is_hot).withColumn("_copies", F.lit(1).cast("bigint"))
+    collapsed = slim.filter(is_hot).groupBy(*keys).agg(F.count(F.lit(1)).alias("_copies"))
+    rows = single.unionByName(collapsed) if hot else single
+    flagged = flag_late(rows, event_time, arrival, tiebreak, delay, bounds=bounds)
     return flagged.groupBy(by).agg(
         F.sum("_copies").alias("n"), F.sum(F.when(F.col("is_late"), F.col("_copies")).otherwise(0)).alias("n_late")
     ).withColumn("late_share", F.col("n_late") / F.col("n"))

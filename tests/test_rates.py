@@ -98,3 +98,29 @@ def test_empty_log(spark):
     summary = rate_summary(event_rate(df, "event_time")).first()
     assert summary["n_windows"] is None and summary["total_events"] is None
     assert late_event_audit(df, "event_type", "event_time", "received_at", "event_id").count() == 0
+
+
+def test_audit_with_a_third_of_rows_as_copies(spark):
+    from dropcast.operators.rates import _arrival_cuts, late_event_audit
+
+    rnd = random.Random(5)
+    rows = []
+    for i in range(600):
+        arrival = T0 + dt.timedelta(seconds=i * 3)
+        event = arrival - dt.timedelta(seconds=rnd.choice([0, 2, 700, 1800]))
+        rows.append((i, event, arrival, "t%d" % (i % 3)))
+    # One event stored 300 times: a third of the rows are copies of it.
+    rows += [rows[100]] * 300
+    df = spark.createDataFrame(rows, "event_id long, event_time timestamp, received_at timestamp, event_type string")
+    got = {r["event_type"]: (r["n"], r["n_late"]) for r in late_event_audit(
+        df, "event_type", "event_time", "received_at", "event_id", ranges=6).collect()}
+    ordered = sorted(rows, key=lambda r: (r[2], r[0]))
+    expected, best = {}, None
+    for r in ordered:
+        late = best is not None and r[1] < best - dt.timedelta(minutes=10)
+        n, n_late = expected.get(r[3], (0, 0))
+        expected[r[3]] = (n + 1, n_late + int(late))
+        best = r[1] if best is None else max(best, r[1])
+    assert got == expected
+    _, hot = _arrival_cuts(df, "received_at", "event_id", 6)
+    assert len(hot) == 1
