@@ -109,7 +109,16 @@ def roc_table(
         raw = scored.select(F.col(score).cast("double").alias("s")).filter(F.col("s").isNotNull())
         cuts = sorted({c for c in raw.approxQuantile("s", probs, 1.0 / (4 * k)) if c is not None})
     with_bucket = counts.withColumn("bucket", bucket_index(F.col("threshold"), cuts))
-    per_bucket = with_bucket.groupBy("bucket").agg(F.sum("p").alias("bp"), F.sum("n").alias("bn"))
+    # Bucket totals straight from the scored rows (a scan with a k-row partial
+    # aggregate), so the per-score aggregate above runs only once.
+    per_bucket = (
+        scored.filter(F.col(score).isNotNull())
+        .groupBy(bucket_index(F.col(score).cast("double"), cuts).alias("bucket"))
+        .agg(
+            F.count_if(_label_is(label, positive)).alias("bp"),
+            F.count_if(_label_is(label, negative)).alias("bn"),
+        )
+    )
     higher = Window.orderBy(F.col("bucket").desc()).rowsBetween(Window.unboundedPreceding, -1)
     everything = Window.partitionBy(F.lit(0))
     offsets = per_bucket.select(
