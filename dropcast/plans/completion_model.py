@@ -8,6 +8,7 @@ session's shared folder.
 
 from __future__ import annotations
 
+import logging
 import os
 import threading
 
@@ -25,6 +26,7 @@ from dropcast.session import job_dir
 from dropcast.sources.sinks import read_report, report_sink
 from dropcast.sources.tables import table_path
 
+LOG = logging.getLogger("dropcast")
 _LOCK = threading.RLock()
 _MODELS: dict[tuple[str, str], PipelineModel] = {}
 _SCORED: dict[tuple[str, str], str] = {}
@@ -42,7 +44,9 @@ def fitted_model(spark: SparkSession, data_dir: str) -> PipelineModel:
         model = _MODELS.get(key)
         if model is None:
             model = fit_prepared(training_rows(spark, data_dir))
-            model.write().overwrite().save(f"{job_dir(spark, 'completion_model')}/model")
+            path = f"{job_dir(spark, 'completion_model')}/model"
+            model.write().overwrite().save(path)
+            LOG.info("completion model for %s fitted and saved to %s", data_dir, path)
             _MODELS[key] = model
     return model
 
