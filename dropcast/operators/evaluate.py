@@ -51,16 +51,21 @@ def confusion_matrix(
     return wide.select(F.inline(F.array(*cells)))
 
 
-def weighted_f1(scored: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
-    """One row ``weighted_f1``: per-class F1 averaged by each class's share of true labels.
-
-    F1_c = 2 tp_c / (rows labelled c + rows predicted c), 0 when tp_c = 0.
-    Works on the (label, prediction) count table, which has at most
-    classes^2 rows whatever the data size.
-    """
-    cells = scored.groupBy(
+def outcome_cells(scored: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
+    """``(a, p, n)``: rows per (label, predicted class) as doubles; at most classes^2 rows."""
+    return scored.groupBy(
         F.col(label).cast("double").alias("a"), F.col(prediction).cast("double").alias("p")
     ).agg(F.count(F.lit(1)).alias("n"))
+
+
+def accuracy_from_cells(cells: DataFrame) -> DataFrame:
+    """One row ``accuracy`` from an :func:`outcome_cells` table; null without rows."""
+    hits = F.sum(F.when(F.col("a") == F.col("p"), F.col("n")).otherwise(F.lit(0)))
+    return cells.agg((hits / F.sum("n")).alias("accuracy"))
+
+
+def weighted_f1_from_cells(cells: DataFrame) -> DataFrame:
+    """One row ``weighted_f1`` from an :func:`outcome_cells` table."""
     support = cells.groupBy("a").agg(
         F.sum("n").alias("support"), F.sum(F.when(F.col("a") == F.col("p"), F.col("n")).otherwise(0)).alias("tp")
     )
@@ -74,6 +79,43 @@ def weighted_f1(scored: DataFrame, label: str = "label", prediction: str = "pred
     return per_class.agg((F.sum(F.col("f1") * F.col("support")) / F.sum("support")).alias("weighted_f1"))
 
 
+def confusion_from_cells(cells: DataFrame, classes=(0, 1)) -> DataFrame:
+    """``(actual, predicted, n)`` for every pair of ``classes`` from an :func:`outcome_cells` table."""
+    aggs = [
+        F.coalesce(
+            F.sum(F.when((F.col("a") == float(a)) & (F.col("p") == float(p)), F.col("n"))), F.lit(0)
+        ).alias(f"c_{a}_{p}")
+        for a in classes
+        for p in classes
+    ]
+    wide = cells.agg(*aggs)
+    return wide.select(
+        F.inline(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(a).cast("int").alias("actual"),
+                        F.lit(p).cast("int").alias("predicted"),
+                        F.col(f"c_{a}_{p}").cast("bigint").alias("n"),
+                    )
+                    for a in classes
+                    for p in classes
+                ]
+            )
+        )
+    )
+
+
+def weighted_f1(scored: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
+    """One row ``weighted_f1``: per-class F1 averaged by each class's share of true labels.
+
+    F1_c = 2 tp_c / (rows labelled c + rows predicted c), 0 when tp_c = 0.
+    Works on the (label, prediction) count table, which has at most
+    classes^2 rows whatever the data size.
+    """
+    return weighted_f1_from_cells(outcome_cells(scored, label, prediction))
+
+
 def _score_counts(scored: DataFrame, label: str, score: str, positive, negative) -> DataFrame:
     return scored.filter(F.col(score).isNotNull()).groupBy(F.col(score).cast("double").alias("threshold")).agg(
         F.count_if(_label_is(label, positive)).alias("p"), F.count_if(_label_is(label, negative)).alias("n")
@@ -206,10 +248,13 @@ def roc_auc_binned(
 def metrics_summary(
     scored: DataFrame, label: str = "label", score: str = "score", prediction: str = "prediction"
 ) -> DataFrame:
-    """``(metric, value)`` rows for accuracy, weighted F1 and exact ROC AUC."""
-    acc = accuracy(scored, label, prediction).select(F.lit("accuracy").alias("metric"), F.col("accuracy").alias("value"))
-    f1 = weighted_f1(scored, label, prediction).select(
-        F.lit("weighted_f1").alias("metric"), F.col("weighted_f1").alias("value")
-    )
+    """``(metric, value)`` rows for accuracy, weighted F1 and exact ROC AUC.
+
+    Accuracy and F1 share one (label, prediction) count table, so the scored
+    rows are aggregated once for both.
+    """
+    cells = outcome_cells(scored, label, prediction)
+    acc = accuracy_from_cells(cells).select(F.lit("accuracy").alias("metric"), F.col("accuracy").alias("value"))
+    f1 = weighted_f1_from_cells(cells).select(F.lit("weighted_f1").alias("metric"), F.col("weighted_f1").alias("value"))
     auc = roc_auc(scored, label, score).select(F.lit("roc_auc").alias("metric"), F.col("roc_auc").alias("value"))
     return acc.unionByName(f1).unionByName(auc)

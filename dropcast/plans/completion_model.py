@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dropcast import recipe as R
-from dropcast.operators.evaluate import confusion_matrix, metrics_summary, roc_curve
+from dropcast.operators.evaluate import confusion_from_cells, metrics_summary, outcome_cells, roc_curve
 from dropcast.operators.model import feature_importance, fit_logistic, model_parameters, predict, standardize
 from dropcast.plans.enrollment_tables import MODEL_READY_SQL, TRAIN_SQL, training_rows, with_split
 from dropcast.plans.prepare import PREPARED_SQL, engagement_features, load_clean, model_ready, prepare_job
@@ -121,7 +121,7 @@ def feature_importance_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evaluation_table(scored: DataFrame) -> DataFrame:
     """``(metric, value)``: accuracy, weighted F1, ROC AUC and the four confusion counts."""
-    confusion = confusion_matrix(scored, "label", "prediction").select(
+    confusion = confusion_from_cells(outcome_cells(scored, "label", "prediction")).select(
         F.when((F.col("actual") == 0) & (F.col("predicted") == 0), "tn")
         .when((F.col("actual") == 0) & (F.col("predicted") == 1), "fp")
         .when((F.col("actual") == 1) & (F.col("predicted") == 0), "fn")
