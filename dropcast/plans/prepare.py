@@ -144,17 +144,25 @@ def load_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 def prepare_job(spark: SparkSession, input_path: str, out_dir: str) -> dict:
     """Read the export, clean it, derive features and weights, write the prepared table.
 
-    Two passes over the export: one aggregate yields the row audit and both
-    class counts at once (so the weights come from all clean rows, before any
-    split), then the row pass writes the prepared table with the weights as
-    constants.  Returns the audit numbers, the weights and the written path.
+    Two passes over the export: one aggregate yields the row audit, the
+    per-rule cleaning audit and both class counts at once (so the weights come
+    from all clean rows, before any split), then the row pass writes the
+    prepared table with the weights as constants.  Writes ``prepared``,
+    ``row_audit`` and ``cleaning_rule_audit`` below ``out_dir``; returns the
+    audit numbers, the weights and the written paths.
     """
     raw = read_enrollments(spark, input_path)
     keep = keep_predicate()
+    rules = cleaning_rules()
+    rule_aggs = []
+    for i, cond in enumerate(rules.values()):
+        flagged = F.coalesce(cond, F.lit(False))
+        rule_aggs += [F.count_if(flagged).alias(f"a{i}"), F.count_if(flagged & keep).alias(f"k{i}")]
     totals_row = raw.agg(
         F.count(F.lit(1)).alias("n_loaded"),
         F.count_if(keep).alias("n_clean"),
         F.count_if(keep & (F.col(R.LABEL) == R.POSITIVE)).alias("n_positive"),
+        *rule_aggs,
     ).first()
     n_loaded, n_clean, n_pos = totals_row["n_loaded"], totals_row["n_clean"], totals_row["n_positive"]
     n_neg = n_clean - n_pos
@@ -166,13 +174,19 @@ def prepare_job(spark: SparkSession, input_path: str, out_dir: str) -> dict:
     path = report_sink(prepared, out_dir, "prepared")
     audit = spark.createDataFrame([(int(n_loaded), int(n_clean))], "n_loaded bigint, n_clean bigint")
     report_sink(audit, out_dir, "row_audit")
+    rule_rows = [(name, int(totals_row[f"a{i}"]), int(totals_row[f"k{i}"])) for i, name in enumerate(rules)]
+    report_sink(
+        spark.createDataFrame(rule_rows, "rule string, n_all bigint, n_kept bigint"), out_dir, "cleaning_rule_audit"
+    )
+    base = out_dir.rstrip("/")
     return {
         "n_loaded": int(n_loaded),
         "n_clean": int(n_clean),
         "weight_completed": w_pos,
         "weight_dropout": w_neg,
         "prepared_path": path,
-        "row_audit_path": f"{out_dir.rstrip('/')}/row_audit",
+        "row_audit_path": f"{base}/row_audit",
+        "cleaning_rule_audit_path": f"{base}/cleaning_rule_audit",
     }
 
 

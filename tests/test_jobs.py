@@ -67,3 +67,11 @@ def test_command_line_prepare(spark, small_dir):
     out = tempfile.mkdtemp(prefix="cli-prepare-")
     result = main(["prepare", "--input", table_path(small_dir, "enrollments"), "--out", out])
     assert spark.read.parquet(result["prepared_path"]).count() == result["n_clean"]
+
+
+def test_prepare_job_writes_the_rule_audit(spark, small_dir):
+    out = tempfile.mkdtemp(prefix="prepare-rules-")
+    result = prepare_job(spark, table_path(small_dir, "enrollments"), out)
+    written = {r["rule"]: (r["n_all"], r["n_kept"]) for r in spark.read.parquet(result["cleaning_rule_audit_path"]).collect()}
+    lazy = {r["rule"]: (r["n_all"], r["n_kept"]) for r in T.cleaning_rule_audit_table(spark, small_dir).collect()}
+    assert written == lazy and len(written) == 7
