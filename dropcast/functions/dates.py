@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # d/M/yy: day and month of one or two ASCII digits, a two-digit year, '/' between, nothing else.
-DAY_MONTH_YEAR = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2})$"
+DAY_MONTH_YEAR = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2})\z"
 
 
 def _col(c: Column | str) -> Column:

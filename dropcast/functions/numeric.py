@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An ASCII decimal such as 0.85, .5, 1 or 0. with optional white space around it.
-DECIMAL_TEXT = r"^[\t\n\r\f\x0B ]*([0-9]+\.?[0-9]*|\.[0-9]+)[\t\n\r\f\x0B ]*$"
+DECIMAL_TEXT = r"^[\t\n\r\f\x0B ]*([0-9]+\.?[0-9]*|\.[0-9]+)[\t\n\r\f\x0B ]*\z"
 
 
 def _col(c: Column | str) -> Column:

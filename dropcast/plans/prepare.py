@@ -221,8 +221,8 @@ def weights_table(clean: DataFrame) -> DataFrame:
 # check the Spark plans against an independent engine.  Tables are views named
 # after the Parquet files.
 
-DECIMAL_TEXT_SQL = r"^[\t\n\r\f\x0B ]*([0-9]+\.?[0-9]*|\.[0-9]+)[\t\n\r\f\x0B ]*$"
-DAY_MONTH_YEAR_SQL = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2})$"
+DECIMAL_TEXT_SQL = r"^[\t\n\r\f\x0B ]*([0-9]+\.?[0-9]*|\.[0-9]+)[\t\n\r\f\x0B ]*\z"
+DAY_MONTH_YEAR_SQL = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2})\z"
 
 
 def _grade_sql(col: str) -> str:

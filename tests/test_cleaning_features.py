@@ -92,6 +92,7 @@ def test_empty_export(spark):
     [
         ("0.85", 0.85), (".5", 0.5), ("1", 1.0), ("0.", 0.0), (" 0.4", 0.4), ("0.7 ", 0.7), ("1,0", 0.0),
         ("NA", 0.0), ("-", 0.0), ("７", 0.0), ("", 0.0), (None, 0.0), ("1e3", 0.0), ("n/a", 0.0),
+        ("0.5\u0085", 0.0), ("0.5\u2028", 0.0), ("0.5\n", 0.5),
     ],
 )
 def test_decimal_text(spark, ansi, text, expected):
@@ -104,7 +105,7 @@ def test_decimal_text(spark, ansi, text, expected):
     [
         ("4/3/13", "2013-03-04"), ("04/03/13", "2013-03-04"), ("29/2/12", "2012-02-29"), ("31/2/13", None),
         ("29/2/13", None), ("0/3/13", None), (" 4/3/13", None), ("4/3/2013", None), ("2013-03-04", None),
-        ("", None), (None, None), ("unknown", None),
+        ("", None), (None, None), ("unknown", None), ("4/3/13\n", None), ("4/3/13\u0085", None),
     ],
 )
 def test_parse_day_month_year(spark, ansi, text, expected):

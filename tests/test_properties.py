@@ -72,3 +72,50 @@ def test_histogram_mass_is_one(spark, values, bins):
         assert len(mine) == bins
         assert sum(r["n"] for r in mine) == len(present)
         assert sum(r["density"] * (r["hi"] - r["lo"]) for r in mine) == pytest.approx(1.0)
+
+
+# Random text built from digits, separators, white space, line terminators and non-ASCII digits (made up for the test).
+TEXT_ALPHABET = st.sampled_from(list("0123456789./ -,\t\n\r") + ["\x0b", "\x0c", "\u0085", " ", "７", "e"])
+texts = st.lists(st.text(TEXT_ALPHABET, max_size=9), min_size=1, max_size=25)
+
+
+def python_decimal(text):
+    import re
+
+    if text is None:
+        return 0.0
+    m = re.fullmatch(r"[\t\n\r\f\x0b ]*([0-9]+\.?[0-9]*|\.[0-9]+)[\t\n\r\f\x0b ]*", text, re.ASCII)
+    return float(m.group(1)) if m else 0.0
+
+
+def python_date(text):
+    import datetime
+    import re
+
+    m = re.fullmatch(r"([0-9]{1,2})/([0-9]{1,2})/([0-9]{2})", text or "", re.ASCII)
+    if not m:
+        return None
+    try:
+        return datetime.date(2000 + int(m.group(3)), int(m.group(2)), int(m.group(1)))
+    except ValueError:
+        return None
+
+
+@SETTINGS
+@given(values=texts)
+def test_decimal_text_matches_python(spark, values):
+    from dropcast.functions.numeric import decimal_text
+
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, g string")
+    got = {r["i"]: r["v"] for r in df.select("i", decimal_text("g").alias("v")).collect()}
+    assert got == {i: python_decimal(v) for i, v in enumerate(values)}
+
+
+@SETTINGS
+@given(values=st.lists(st.text(st.sampled_from(list("0123456789/ ") + ["\n", "\u0085"]), max_size=9), min_size=1, max_size=25))
+def test_dates_match_python(spark, values):
+    from dropcast.functions.dates import parse_day_month_year
+
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, s string")
+    got = {r["i"]: r["d"] for r in df.select("i", parse_day_month_year("s").alias("d")).collect()}
+    assert got == {i: python_date(v) for i, v in enumerate(values)}
