@@ -25,7 +25,7 @@ count once; a null id has no component; an empty table gives an empty result.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -48,15 +48,24 @@ CODE_BITS = 48
 RUNS = "docs binary, sizes binary, counts binary, codes binary"
 
 
-def _columns(buckets: int):
-    """Deal the n-grams of texts over ``buckets``: runs of one document's n-grams, packed."""
+def column_ids(codes: np.ndarray, buckets: np.ndarray) -> np.ndarray:
+    """64-bit ids of columns, made of their codes and buckets."""
+    return mixed(codes & np.uint64((1 << CODE_BITS) - 1) ^ mixed(buckets))
+
+
+def bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    return (hashes >> np.uint64(16)) % np.uint64(buckets)
+
+
+def deal_columns(buckets: int, sets: Callable = shingle_sets):
+    """Deal the hashes that ``sets`` finds in texts over ``buckets``: runs of one document's hashes, packed."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch["doc_id"].to_numpy()
-            for first, sizes, hashes in shingle_sets(batch["text"].to_pylist()):
+            for first, sizes, hashes in sets(batch["text"].to_pylist()):
                 doc = np.repeat(np.arange(first, first + len(sizes)), sizes)
-                bucket = (hashes >> np.uint64(16)) % np.uint64(buckets)
+                bucket = bucket_of(hashes, buckets)
                 order = np.argsort(bucket.astype(np.uint32), kind="stable")
                 bucket, doc, codes = bucket[order], doc[order], hashes[order].astype("<u8").view(np.uint8).reshape(-1, 8)
                 new = np.flatnonzero(np.concatenate([[True], (doc[1:] != doc[:-1]) | (bucket[1:] != bucket[:-1])])[: len(doc)])
@@ -68,27 +77,27 @@ def _columns(buckets: int):
                     own = doc[runs]
                     packed = (ids[own], sizes[own - first].astype("<u4"), counts[a:b].astype("<u4"))
                     rows.append((int(bucket[at]), *(x.tobytes() for x in packed), codes[at:end, : CODE_BITS // 8].tobytes()))
-                yield _batch(rows, ["bucket", "docs", "sizes", "counts", "codes"])
+                yield packed_rows(rows, ["bucket", "docs", "sizes", "counts", "codes"])
 
     return deal
 
 
-def _batch(rows: list[tuple], names: list[str]) -> pa.RecordBatch:
+def packed_rows(rows: list[tuple], names: list[str]) -> pa.RecordBatch:
     kinds = [pa.int64(), *[pa.binary()] * (len(names) - 1)]
     columns = list(zip(*rows, strict=True)) or [[] for _ in names]
     return pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
 
 
-def _joined(rows: pa.Table, name: str, kind: str) -> np.ndarray:
+def joined(rows: pa.Table, name: str, kind: str) -> np.ndarray:
     return np.frombuffer(b"".join(rows[name].to_pylist()), kind)
 
 
-def _shared(doc_buckets: int):
+def shared_columns(doc_buckets: int):
     """Of one bucket's n-grams keep those of several documents; send them back to the documents, with their counts."""
 
     def count(key: tuple, rows: pa.Table) -> pa.Table:
-        docs, sizes, counts = _joined(rows, "docs", "<i8"), _joined(rows, "sizes", "<u4"), _joined(rows, "counts", "<u4")
-        raw = _joined(rows, "codes", "u1").reshape(-1, CODE_BITS // 8)
+        docs, sizes, counts = joined(rows, "docs", "<i8"), joined(rows, "sizes", "<u4"), joined(rows, "counts", "<u4")
+        raw = joined(rows, "codes", "u1").reshape(-1, CODE_BITS // 8)
         codes = np.zeros((len(raw), 8), np.uint8)
         codes[:, : CODE_BITS // 8] = raw
         codes = codes.view("<u8").ravel()
@@ -99,8 +108,7 @@ def _shared(doc_buckets: int):
         found[order] = np.repeat(times := np.diff(np.append(new, len(codes))), times)
         keep = found > 1
         run = np.repeat(np.arange(len(docs)), counts)[keep]
-        bucket = mixed(np.array([key[0].as_py()], np.uint64))
-        codes, found = mixed(codes[keep] ^ bucket), found[keep]
+        codes, found = column_ids(codes[keep], np.array([key[0].as_py()], np.uint64)), found[keep]
         to = (docs[run] % doc_buckets).astype(np.int64)
         order = np.argsort(to, kind="stable")
         to, run, codes, found = to[order], run[order], codes[order], found[order]
@@ -111,16 +119,16 @@ def _shared(doc_buckets: int):
             own, n = run[a:b][new], np.diff(np.append(new, b - a))
             packed = (docs[own], sizes[own], n.astype("<u4"), codes[a:b], found[a:b].astype("<u4"))
             out.append((int(to[a]), *(x.tobytes() for x in packed)))
-        return pa.Table.from_batches([_batch(out, ["bucket", "docs", "sizes", "counts", "codes", "found"])])
+        return pa.Table.from_batches([packed_rows(out, ["bucket", "docs", "sizes", "counts", "codes", "found"])])
 
     return count
 
 
 def _rows(rows: pa.Table) -> pa.Table:
     """Documents that share enough of their n-grams: the shared ones, rarest first, and how many of them to look at."""
-    docs, sizes, counts = _joined(rows, "docs", "<i8"), _joined(rows, "sizes", "<u4"), _joined(rows, "counts", "<u4")
+    docs, sizes, counts = joined(rows, "docs", "<i8"), joined(rows, "sizes", "<u4"), joined(rows, "counts", "<u4")
     doc, size = np.repeat(docs, counts), np.repeat(sizes, counts).astype(np.int64)
-    codes, found = _joined(rows, "codes", "<i8"), _joined(rows, "found", "<u4")
+    codes, found = joined(rows, "codes", "<i8"), joined(rows, "found", "<u4")
     order = np.lexsort((codes, found, doc))
     doc, size, codes = doc[order], size[order], codes[order]
     once = np.concatenate([[True], (doc[1:] != doc[:-1]) | (codes[1:] != codes[:-1])])[: len(doc)]
@@ -216,8 +224,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     known = docs.where("doc_id is not null").select("doc_id", "text")
     chars = known.agg(F.sum(F.length("text"))).first()[0] or 0
     buckets = max(LEAST_BUCKETS, chars // BUCKET_CHARS)
-    dealt = known.mapInArrow(_columns(buckets), f"bucket long, {RUNS}").groupBy("bucket")
-    shared = dealt.applyInArrow(_shared(max(LEAST_BUCKETS, buckets // 8)), f"bucket long, {RUNS}, found binary")
+    dealt = known.mapInArrow(deal_columns(buckets), f"bucket long, {RUNS}").groupBy("bucket")
+    shared = dealt.applyInArrow(shared_columns(max(LEAST_BUCKETS, buckets // 8)), f"bucket long, {RUNS}, found binary")
     rows = shared.groupBy("bucket").applyInArrow(_rows, "doc long, size long, look long, codes array<long>")
     # Equal sets are shared whole; a document with n-grams of its own is like no other.
     own = F.when(F.size("codes") < F.col("size"), F.col("doc"))
