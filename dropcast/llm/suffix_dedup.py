@@ -7,10 +7,11 @@ Every window of that length is known by the smallest hash of the short grams in
 it, which depends on nothing but the window's content.  Equal windows therefore
 share that key, wherever they are.  Keys found once are dropped; around the
 others, the text is cut into segments, and segments with the same key meet in
-one task.  There a Burrows-Wheeler transform of the segments yields the windows
-that occur more than once (see ``bwt``).  Of segments that are equal as a whole,
-only the earliest goes that way, before and after the shuffle, so a passage
-found in very many documents is no hot spot.
+one task.  Of segments that are equal as a whole only the earliest stays, before
+and after the shuffle, so a passage found in very many documents is no hot spot.
+Where different segments share a key, as at the ends of every passage, a
+Burrows-Wheeler transform yields the windows that they have in common (see
+``bwt``).
 
 Defined results for odd rows: a null text is empty; nothing is removed from
 texts shorter than ``LENGTH`` bytes; a null id comes before all others; rows that
@@ -45,6 +46,8 @@ NO_ID = -(1 << 63)
 
 _BASE = 0xD6E8FEB86659FD93
 _BYTE = np.random.default_rng(8).integers(1, 1 << 63, 256, dtype=np.uint64)
+#: Bytes of segments that one transform holds.
+TRANSFORM_BYTES = 1_500_000
 SPANS = "docs binary, starts binary, ends binary"
 
 
@@ -110,7 +113,7 @@ def _segments(buckets: int):
     def cut(key: tuple, docs: pa.Table, marks: pa.Table) -> pa.Table:
         shared = np.unique(joined(marks, "codes", "<u8"))
         ids = docs["doc_id"].to_numpy()
-        first: dict[bytes, tuple[int, int, int]] = {}
+        first: dict[bytes, tuple[int, int, int, int]] = {}
         removed = []
         for begin, held in _chunks(docs["text"].to_pylist()):
             _, keys, inside, begins = _keys(held)
@@ -125,34 +128,56 @@ def _segments(buckets: int):
             known = shared[np.minimum(np.searchsorted(shared, codes), len(shared) - 1)] == codes
             text = np.searchsorted(begins, opens[known], side="right") - 1
             joined_text = b"".join(held)
-            for a, b, k, to in zip(
-                opens[known].tolist(), closes[known].tolist(), text.tolist(), place[known].tolist(), strict=True
-            ):
-                content, here = joined_text[a:b], (int(ids[begin + k]), a - int(begins[k]), to)
+            found = (opens[known], closes[known], ids[begin + text], opens[known] - begins[text], place[known], own[known])
+            for a, b, doc, start, to, own_key in zip(*(x.tolist() for x in found), strict=True):
+                content, here = joined_text[a:b], (doc, start, to, own_key)
                 there = first.setdefault(content, here)
                 if there[:2] != here[:2]:
                     later = max(here, there)
                     first[content] = min(here, there)
                     removed.append((later[0], later[1], later[1] + b - a))
         rows: dict[int, list] = {}
-        for content, (doc, start, to) in first.items():
-            rows.setdefault(to, []).append((doc, start, content))
+        for content, (doc, start, to, own_key) in first.items():
+            rows.setdefault(to, []).append((doc, start, own_key, content))
         out = []
         for to, found in rows.items():
-            docs_, starts, contents = zip(*found, strict=True)
-            sizes = np.array([len(content) for content in contents], "<i8").tobytes()
-            out.append((to, np.array(docs_, "<i8").tobytes(), np.array(starts, "<i8").tobytes(), sizes, b"".join(contents)))
+            docs_, starts, own_keys, contents = zip(*found, strict=True)
+            numbers = ((docs_, "<i8"), (starts, "<i8"), ([len(content) for content in contents], "<i8"), (own_keys, "<u8"))
+            out.append((to, *(np.array(x, kind).tobytes() for x, kind in numbers), b"".join(contents)))
         if removed:
             spans = np.array(removed, "<i8").T
-            out.append((key[0].as_py() % buckets, *(np.ascontiguousarray(x).tobytes() for x in spans), None))
-        columns = list(zip(*out, strict=True)) or [[]] * 5
-        names = ["bucket", "docs", "starts", "ends", "contents"]
-        kinds = [pa.int64(), *[pa.binary()] * 4]
+            out.append((key[0].as_py() % buckets, *(np.ascontiguousarray(x).tobytes() for x in spans), None, None))
+        columns = list(zip(*out, strict=True)) or [[]] * 6
+        names = ["bucket", "docs", "starts", "ends", "keys", "contents"]
+        kinds = [pa.int64(), *[pa.binary()] * 5]
         return pa.table({n: pa.array(c, k) for n, c, k in zip(names, columns, kinds, strict=True)})
 
     return cut
 
 
+def _repeats_itself(segment: bytes) -> bool:
+    """Whether two windows of ``segment`` may be equal: then a gram that lies in all of its windows occurs twice."""
+    last = len(segment) - LENGTH
+    return last > LENGTH - GRAM or segment.find(segment[last : last + GRAM], last + 1) >= 0
+
+
+def _transforms(segments: list[bytes], keys: np.ndarray) -> Iterator[list[bytes]]:
+    """Segments that may have windows in common, in parts that keep those of a key together."""
+    order = np.argsort(keys, kind="stable")
+    cuts = np.flatnonzero(np.concatenate([[True], keys[order][1:] != keys[order][:-1], [True]]))
+    held, size = [], 0
+    for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True) if len(keys) else ():
+        own = [segments[k] for k in order[a:b]]
+        if len(own) > 1 or _repeats_itself(own[0]):
+            held += own
+            size += sum(map(len, own))
+        if size >= TRANSFORM_BYTES:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
+
+
 def _repeats(doc_buckets: int):
     """The removed spans of one bucket's segments, dealt back to the documents."""
 
@@ -161,6 +186,7 @@ def _repeats(doc_buckets: int):
         passed, rows = rows.filter(pc.invert(known)), rows.filter(known)
         spans = [np.stack([joined(passed, name, "<i8") for name in ("docs", "starts", "ends")])]
         docs, starts, sizes = (joined(rows, name, "<i8") for name in ("docs", "starts", "ends"))
+        keys = joined(rows, "keys", "<u8")
         text, ends = b"".join(rows["contents"].to_pylist()), np.cumsum(sizes)
         first: dict[bytes, int] = {}
         again = []
@@ -168,9 +194,9 @@ def _repeats(doc_buckets: int):
             if first.setdefault(text[ends[k] - sizes[k] : ends[k]], k) != k:
                 again.append(k)
         spans.append(np.stack([docs[again], starts[again], starts[again] + sizes[again]]))
-        if first:
-            own = np.array(list(first.values()))
-            segment, offset = repeated_earlier(list(first), docs[own], starts[own], LENGTH)
+        for contents in _transforms(list(first), keys[list(first.values())]):
+            own = np.array([first[content] for content in contents])
+            segment, offset = repeated_earlier(contents, docs[own], starts[own], LENGTH)
             new = np.concatenate([[True], (np.diff(segment) != 0) | (np.diff(offset) != 1)])[: len(segment)]
             opens, closes = np.flatnonzero(new), np.flatnonzero(np.append(new[1:], True)[: len(segment)])
             at = starts[own][segment[opens]]
@@ -223,7 +249,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     marks = keys.groupBy("bucket").applyInArrow(shared_columns(buckets), f"bucket long, {RUNS}, found binary")
     dealt = docs.withColumn("bucket", F.pmod("doc_id", F.lit(buckets))).groupBy("bucket")
     segments = dealt.cogroup(marks.select("bucket", "codes").groupBy("bucket")).applyInArrow(
-        _segments(buckets), f"bucket long, {SPANS}, contents binary"
+        _segments(buckets), f"bucket long, {SPANS}, keys binary, contents binary"
     )
     spans = segments.groupBy("bucket").applyInArrow(_repeats(buckets), f"bucket long, {SPANS}")
     kept = "doc_id long, n_bytes long, starts array<long>, ends array<long>, kept binary"
