@@ -182,3 +182,14 @@ def source_mix_table(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(taken, F.col("doc_id") == F.col("_doc"), "left")
         .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0).cast("long")).alias("taken"))
     )
+
+
+def mixed_documents(docs: DataFrame) -> DataFrame:
+    """The documents of the mix: each row of ``docs`` as often as the mix takes it, to the nearest whole number."""
+    sizes = stage(sized(docs), "mix_sizes")
+    taken = mix(sizes, cycling_weights(sizes))[0].groupBy("doc_id").agg(F.sum("length").alias("_taken"))
+    whole = sizes.groupBy("doc_id").agg(F.sum("size").alias("_size"))
+    times = taken.join(whole, "doc_id").select(F.col("doc_id").alias("_doc"), F.round(F.col("_taken") / F.col("_size")).alias("_times"))
+    repeated = docs.join(times.where("_times > 0"), F.col("doc_id") == F.col("_doc"))
+    repeated = repeated.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times").cast("int"))))
+    return repeated.select(*(F.col(f"`{name}`") for name in docs.columns))

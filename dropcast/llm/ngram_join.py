@@ -259,3 +259,9 @@ def near_duplicate_table(spark: SparkSession, data_dir: str) -> DataFrame:
     sizes = docs.mapInArrow(_sizes, "doc_id long, n_shingles long")
     joined = sizes.join(classes, F.col("doc_id") == F.col("_doc"), "left")
     return joined.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+
+
+def distinct_documents(docs: DataFrame) -> DataFrame:
+    """One document of each class of near duplicates: the one with the smallest id."""
+    others = near_duplicates(docs).where("component_id != doc_id").select(F.col("doc_id").alias("_doc"))
+    return docs.join(others, F.col("doc_id") == F.col("_doc"), "left_anti")

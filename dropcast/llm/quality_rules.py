@@ -176,8 +176,10 @@ def judge(measured: DataFrame, model: VoteModel, threshold: float = 0.5) -> Data
 def keep_good(docs: DataFrame) -> DataFrame:
     """The documents that the rules keep, with their own columns."""
     model = fit_votes(with_measures(docs.select("text")))
-    plain = docs.select(F.struct("*").alias("doc"), F.col("text"))
-    return judge(with_measures(plain), model).where("kept").select("doc.*")
+    judged = judge(with_measures(docs.select(F.struct("*").alias("doc"), F.col("text"))), model)
+    # A plain filter would be moved below the measures, and work them out once for every place where it uses them.
+    kept = judged.select(F.explode_outer(F.when(F.col("kept"), F.array("doc"))).alias("doc"))
+    return kept.where("doc is not null").select("doc.*")
 
 
 def quality_rules_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -268,3 +268,16 @@ def repeated_passages_table(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("starts").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def trimmed_documents(docs: DataFrame) -> DataFrame:
+    """The documents with their repeated passages cut out; those of which nothing is left go.
+
+    A character that a cut goes through becomes U+FFFD; ``n_chars`` follows the text.
+    """
+    cut = without_repeats(docs).where("octet_length(kept) > 0 or n_bytes = 0")
+    text = F.make_valid_utf8(F.col("kept").cast("string"))
+    cut = cut.select(F.col("doc_id").alias("_doc"), text.alias("_text"))
+    joined_docs = docs.drop("text", "n_chars").join(cut, F.col("doc_id").eqNullSafe(F.col("_doc")))
+    new = {"text": F.col("_text"), "n_chars": F.length("_text").cast("long")}
+    return joined_docs.select(*(new.get(name, F.col(f"`{name}`")).alias(name) for name in docs.columns))
