@@ -69,7 +69,7 @@ def _compare(rows: pa.Table) -> pa.Table:
     order = np.lexsort(keys)
     cuts = np.flatnonzero(np.concatenate([[True], (np.diff(keys[:, order]) != 0).any(axis=0), [True]]))
     vec, copies, block = (rows[name].to_numpy() for name in ("vec", "copies", "block"))
-    flat = lambda name: rows[name].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
+    flat = lambda name: rows[name].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
     data, near = flat("vector").astype(np.float64), flat("near")
     data /= np.linalg.norm(data, axis=1, keepdims=True)
     out = []

@@ -129,7 +129,7 @@ def mix(
     sources = source_targets(sizes.join(weights, F.col("source").eqNullSafe(F.col("_source"))).drop("_source"), repeats)
     # A source in blocks: n slots take its target, the last one only what is missing.
     size, target, block = F.col("source_size"), F.round("target").cast("long"), F.lit(block_words)
-    in_blocks = lambda words: F.ceil(words / block)
+    in_blocks = lambda words: F.ceil(words / block)
     rounds = F.when(size > 0, F.floor(target / size)).otherwise(0)
     sources = (
         sources.withColumn("take", target)

@@ -53,7 +53,7 @@ def with_measures(docs: DataFrame, text: str = "text") -> DataFrame:
     and words that lie in an eight-word window found at least twice in the text."""
     kept = [F.col(f"`{c}`") for c in docs.columns if c not in MEASURES]
     body = F.coalesce(F.col(text), F.lit(""))
-    left = lambda pattern: F.length(F.regexp_replace(body, pattern, "")).cast("long")
+    left = lambda pattern: F.length(F.regexp_replace(body, pattern, "")).cast("long")
     lines = F.filter(F.split(body, "\n"), lambda line: line.rlike(f"[^{SPACE}]"))
     frame = docs.select(
         *kept,

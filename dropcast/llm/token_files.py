@@ -116,7 +116,7 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
 
     kept = "shard int, row int, doc_id long, inside long, n_tokens long, ids binary"
     # The ids before a row: those in the shards before its own (one number per shard), and in its shard's rows before it.
-    before = lambda *order: Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    before = lambda *order: Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     nothing = F.lit(0).cast("long")
     sizes = stored.select("shard", "row", F.aggregate("lengths", nothing, lambda a, b: a + b).alias("n"))
     shards = sizes.groupBy("shard").agg(F.sum("n").alias("n"))
