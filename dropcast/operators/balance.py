@@ -11,11 +11,12 @@ def _class_key(label: str, positive: int) -> Column:
     return F.when(F.col(label) == F.lit(positive), F.lit(1)).otherwise(F.lit(0))
 
 
-def class_totals(df: DataFrame, label: str, positive: int = 1) -> DataFrame:
-    """One row ``(n_total, n_positive)`` from a single global aggregate (partial per task)."""
+def class_totals(df: DataFrame, label: str, positive: int = 1, negative: int = 0) -> DataFrame:
+    """One row ``(n_total, n_positive, n_negative)`` from a single global aggregate (partial per task)."""
     return df.agg(
         F.count(F.lit(1)).alias("n_total"),
         F.count_if(F.col(label) == F.lit(positive)).alias("n_positive"),
+        F.count_if(F.col(label) == F.lit(negative)).alias("n_negative"),
     )
 
 
@@ -29,7 +30,7 @@ def weights_from_totals(totals: DataFrame, positive: int = 1, negative: int = 0)
         F.col("n_total"),
         F.inline(
             F.array(
-                F.struct(F.lit(negative).alias("label"), (F.col("n_total") - F.col("n_positive")).alias("n")),
+                F.struct(F.lit(negative).alias("label"), F.col("n_negative").alias("n")),
                 F.struct(F.lit(positive).alias("label"), F.col("n_positive").alias("n")),
             )
         ),
@@ -43,7 +44,7 @@ def weights_from_totals(totals: DataFrame, positive: int = 1, negative: int = 0)
 
 def class_weights(df: DataFrame, label: str, positive: int = 1, negative: int = 0) -> DataFrame:
     """``(label, weight)`` for both classes from all rows of ``df``."""
-    return weights_from_totals(class_totals(df, label, positive), positive, negative).select("label", "weight")
+    return weights_from_totals(class_totals(df, label, positive, negative), positive, negative).select("label", "weight")
 
 
 def attach_weights(

@@ -220,7 +220,7 @@ def roc_auc(
     area = F.sum(F.col("n") * (F.col("tp") - F.col("p") / 2.0))
     total_p, total_n = F.max("total_p"), F.max("total_n")
     return table.agg(
-        F.when((total_p > 0) & (total_n > 0), area / (total_p * total_n)).cast("double").alias("roc_auc")
+        F.when((total_p > 0) & (total_n > 0), area / (total_p.cast("double") * total_n)).cast("double").alias("roc_auc")
     )
 
 

@@ -84,8 +84,12 @@ def fit_logistic(
     data = data.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         counts = data.agg(
-            F.count_if(F.col(label) == 1.0).alias("pos"), F.count_if(F.col(label) == 0.0).alias("neg")
+            F.count_if(F.col(label) == 1.0).alias("pos"),
+            F.count_if(F.col(label) == 0.0).alias("neg"),
+            F.count_if(~F.col(label).isin(0.0, 1.0)).alias("other"),
         ).first()
+        if counts["other"]:
+            raise ValueError(f"labels must be 0 or 1; {counts['other']} training rows have another one")
         if counts["pos"] == 0 or counts["neg"] == 0:
             raise ValueError(
                 f"training rows need both classes; got {counts['pos']} positive and {counts['neg']} negative rows"

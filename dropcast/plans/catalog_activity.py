@@ -59,10 +59,16 @@ FROM per LEFT JOIN courses k ON per.course_key = lower(trim(k.course_id))
 
 
 def learner_course_activity(log: DataFrame) -> DataFrame:
-    """One row per (learner, course key) with event counts, active UTC days and first/last event time."""
+    """One row per (learner, course key) with event counts, active UTC days and first/last event time.
+
+    An event that was delivered several times counts once.
+    """
+    known = log.filter(F.col("learner_id").isNotNull())
+    events = known.select(
+        "event_id", "learner_id", course_key("course_id").alias("course_key"), R.EVENT_TIME, R.EVENT_TYPE
+    ).distinct()
     return (
-        log.filter(F.col("learner_id").isNotNull())
-        .groupBy(F.col("learner_id"), course_key("course_id").alias("course_key"))
+        events.groupBy("learner_id", "course_key")
         .agg(
             F.count(F.lit(1)).alias("n_events"),
             F.count_distinct(F.floor(F.unix_seconds(F.col(R.EVENT_TIME)) / 86400)).alias("n_active_days"),
@@ -98,12 +104,13 @@ def enrollment_activity_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ENROLLMENT_ACTIVITY_SQL = f"""
 WITH a AS (
-  SELECT learner_id, lower(trim(course_id)) AS course_key, COUNT(*) AS n_events,
+  SELECT learner_id, course_key, COUNT(*) AS n_events,
          COUNT(DISTINCT floor(epoch(event_time) / 86400)) AS n_active_days,
          COUNT(*) FILTER (WHERE event_type = 'video_play') AS n_video_plays,
          COUNT(*) FILTER (WHERE event_type = 'forum_post') AS n_forum_posts,
          min(event_time) AS first_event, max(event_time) AS last_event
-  FROM activity_log WHERE learner_id IS NOT NULL GROUP BY 1, 2)
+  FROM (SELECT DISTINCT event_id, learner_id, lower(trim(course_id)) AS course_key, event_time, event_type
+        FROM activity_log WHERE learner_id IS NOT NULL) GROUP BY 1, 2)
 SELECT c.enrollment_id, c.learner_id, c.course_id,
        CAST(COALESCE(a.n_events, 0) AS BIGINT) AS n_events, CAST(COALESCE(a.n_active_days, 0) AS BIGINT) AS n_active_days,
        CAST(COALESCE(a.n_video_plays, 0) AS BIGINT) AS n_video_plays,

@@ -281,8 +281,9 @@ def class_weights_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CLASS_WEIGHTS_SQL = f"""
-SELECT l.label, (t.n_total / (2.0 * CASE l.label WHEN 1 THEN t.n_pos ELSE t.n_total - t.n_pos END))::DOUBLE AS weight
-FROM (SELECT COUNT(*) AS n_total, COUNT(*) FILTER (WHERE Completed_or_Not = 1) AS n_pos
+SELECT l.label, (t.n_total / (2.0 * CASE l.label WHEN 1 THEN t.n_pos ELSE t.n_neg END))::DOUBLE AS weight
+FROM (SELECT COUNT(*) AS n_total, COUNT(*) FILTER (WHERE Completed_or_Not = 1) AS n_pos,
+             COUNT(*) FILTER (WHERE Completed_or_Not = 0) AS n_neg
       FROM ({CLEAN_ENROLLMENTS_SQL}) c) t, (VALUES (0), (1)) l(label)
 """
 
@@ -414,23 +415,14 @@ def split_class_balance_table(spark: SparkSession, data_dir: str) -> DataFrame:
     df = with_split(load_features(spark, data_dir)).select(
         "split", (F.col(R.LABEL) == R.POSITIVE).alias("pos"), model_ready().alias("ready")
     )
-    agg = df.groupBy("split").agg(
-        F.count(F.lit(1)).alias("n_clean"),
-        F.count_if("pos").alias("c_clean"),
-        F.count_if("ready").alias("n_ready"),
-        F.count_if(F.col("pos") & F.col("ready")).alias("c_ready"),
-    )
-    return agg.select(
-        "split",
-        F.inline(
-            F.array(
-                F.struct(F.lit("clean").alias("stage"), F.col("n_clean").alias("n"), F.col("c_clean").alias("completed")),
-                F.struct(
-                    F.lit("model_ready").alias("stage"), F.col("n_ready").alias("n"), F.col("c_ready").alias("completed")
-                ),
-            )
-        ),
-    )
+    # One global aggregate, so that a split without rows still has its two rows.
+    cells = []
+    for split in ("train", "test"):
+        for stage, rows in (("clean", F.lit(True)), ("model_ready", F.col("ready"))):
+            inside = (F.col("split") == split) & rows
+            counts = F.count_if(inside).alias("n"), F.count_if(inside & F.col("pos")).alias("completed")
+            cells.append(F.struct(F.lit(split).alias("split"), F.lit(stage).alias("stage"), *counts))
+    return df.agg(F.array(*cells).alias("cells")).select(F.inline("cells"))
 
 
 SPLIT_CLASS_BALANCE_SQL = f"""

@@ -162,10 +162,11 @@ def prepare_job(spark: SparkSession, input_path: str, out_dir: str) -> dict:
         F.count(F.lit(1)).alias("n_loaded"),
         F.count_if(keep).alias("n_clean"),
         F.count_if(keep & (F.col(R.LABEL) == R.POSITIVE)).alias("n_positive"),
+        F.count_if(keep & (F.col(R.LABEL) == R.NEGATIVE)).alias("n_negative"),
         *rule_aggs,
     ).first()
     n_loaded, n_clean, n_pos = totals_row["n_loaded"], totals_row["n_clean"], totals_row["n_positive"]
-    n_neg = n_clean - n_pos
+    n_neg = totals_row["n_negative"]
     LOG.info("enrollment export %s: %d rows loaded, %d kept by the cleaning", input_path, n_loaded, n_clean)
     if n_pos == 0 or n_neg == 0:
         raise ValueError(f"class weights need both classes; clean rows: {n_pos} completed, {n_neg} dropped out")
@@ -211,7 +212,7 @@ def cleaning_rules() -> dict[str, Column]:
 
 def weights_table(clean: DataFrame) -> DataFrame:
     """``(label, weight)`` for both classes over the clean rows."""
-    return weights_from_totals(class_totals(clean, R.LABEL, R.POSITIVE), R.POSITIVE, R.NEGATIVE).select(
+    return weights_from_totals(class_totals(clean, R.LABEL, R.POSITIVE, R.NEGATIVE), R.POSITIVE, R.NEGATIVE).select(
         "label", "weight"
     )
 

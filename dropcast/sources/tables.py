@@ -18,7 +18,13 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_enrollments(spark: SparkSession, path: str) -> DataFrame:
-    """The raw learner-course export, one row per stored row, values as stored."""
+    """The raw learner-course export, one row per stored row, values as stored.
+
+    ``path`` holds Parquet, or CSV if it ends in ``.csv``: UTF-8 with a header
+    line, a null as an empty field and empty text as a quoted empty field.
+    """
+    if path.rstrip("/").endswith(".csv"):
+        return csv_scan(spark, path, ENROLLMENTS_SCHEMA, multiLine=True, escape='"', nullValue="\0", emptyValue="")
     return spark.read.schema(ENROLLMENTS_SCHEMA).parquet(path)
 
 

@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("enrollments", "activity_log", "courses")
+TABLES = ("enrollments", "activity_log", "offline_log", "courses")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
