@@ -95,7 +95,8 @@ def write_tokens(docs: DataFrame, path: str, vocabulary: str, end_id: int = 0) -
 
 
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:
-    """The documents of the files at ``path``: doc_id, start (ids before it), n_tokens, ids (little-endian 32-bit)."""
+    """The documents of the files at ``path``: doc_id, n_tokens, ids (little-endian 32-bit), and where they lie: the
+    shard, its row, and the ids ``inside`` the row before the document."""
     stored = spark.read.schema(ROWS).parquet(path)
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,7 +115,15 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
                 ]
                 yield pa.record_batch(columns, ["shard", "row", "doc_id", "inside", "n_tokens", "ids"])
 
-    kept = "shard int, row int, doc_id long, inside long, n_tokens long, ids binary"
+    return stored.mapInArrow(unpack, "shard int, row int, doc_id long, inside long, n_tokens long, ids binary")
+
+
+def with_starts(documents: DataFrame, path: str) -> DataFrame:
+    """Add ``start``, the ids of all documents before this one, to rows of :func:`read_tokens`.
+
+    Rows may be shuffled for this, so drop or digest the ids first where they aren't needed.
+    """
+    stored = documents.sparkSession.read.schema(ROWS).parquet(path)
     # The ids before a row: those in the shards before its own (one number per shard), and in its shard's rows before it.
     before = lambda *order: Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     nothing = F.lit(0).cast("long")
@@ -124,15 +133,13 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     in_shard = Window.partitionBy("shard").orderBy("row").rowsBetween(Window.unboundedPreceding, -1)
     rows = sizes.withColumn("ahead", F.coalesce(F.sum("n").over(in_shard), nothing)).join(shards, "shard")
     rows = rows.select("shard", "row", (F.col("base") + F.col("ahead")).alias("at"))
-    return (
-        stored.mapInArrow(unpack, kept)
-        .join(rows, ["shard", "row"])
-        .select("doc_id", (F.col("at") + F.col("inside")).alias("start"), "n_tokens", "ids")
-    )
+    placed = documents.join(rows, ["shard", "row"]).withColumn("start", F.col("at") + F.col("inside"))
+    return placed.drop("shard", "row", "inside", "at")
 
 
 def token_files_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token files, read them back, and return each document's place, length and checksum."""
     path = job_dir(spark, "token_files")
     write_tokens(table(spark, data_dir, "documents"), path, default_vocabulary())
-    return read_tokens(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    digests = read_tokens(spark, path).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return with_starts(digests, path).select("doc_id", "start", "n_tokens", "ids_crc32")
