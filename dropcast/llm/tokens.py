@@ -15,11 +15,13 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 VOCABULARY = "byte_bpe_50k.json"
 CACHED_WORDS = 350_000
-CHUNK_CHARS = 1_000_000
+CHUNK_CHARS = 3_000_000
 
 
 def default_vocabulary() -> str:
@@ -27,10 +29,6 @@ def default_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
 
 
-def _bytes(ids: list[int]) -> bytes:
-    return np.array(ids, dtype="<u4").tobytes()
-
-
 class Encoder:
     """Encodes texts with the tokenizer file ``path``."""
 
@@ -40,7 +38,6 @@ class Encoder:
             kind = json.load(file)
         split = kind.get("pre_tokenizer") or {}
         self.by_word = split.get("type") == "ByteLevel" and not split.get("add_prefix_space") and not kind.get("normalizer")
-        self.line_break = self._ids("\n")
         #: Words at the start of a line, and after a space.
         self.first, self.later = _Words(self, "\n"), _Words(self, " ")
 
@@ -56,21 +53,40 @@ class Encoder:
         yield from self._encode(held)
 
     def _encode(self, texts: list[str]) -> Iterator[bytes]:
+        if not texts:
+            return
         if not self.by_word:
             yield from map(self._whole, texts)
             return
-        split = [[line.split(" ") for line in text.split("\n")] for text in texts]
-        first = self.first.learn({line[0] for lines in split for line in lines})
-        later = self.later.learn({word for lines in split for line in lines for word in line[1:]})
-        for text, lines in zip(texts, split, strict=True):
+        lines = pc.split_pattern(pa.array(texts, pa.large_string()), "\n")
+        words = pc.split_pattern(lines.flatten(), " ")
+        coded = words.flatten().dictionary_encode()
+        names, n = coded.dictionary.to_numpy(zero_copy_only=False), len(coded.dictionary)
+        # A word has one code where it follows a space, and another, higher by n, where it opens a line.
+        codes, opening = coded.indices.to_numpy().astype(np.int64), words.offsets.to_numpy()
+        codes[opening[:-1]] += n
+        used = np.bincount(codes, minlength=2 * n) > 0
+        after_space = names[used[:n]].tolist()
+        after_break = names[used[n:]].tolist()
+        later, first = self.later.learn(after_space), self.first.learn(after_break)
+        found = [*map(later.__getitem__, after_space), *map(first.__getitem__, after_break)]
+        sizes, starts, odd = np.zeros(2 * n, np.int64), np.zeros(2 * n, np.int64), np.zeros(2 * n, bool)
+        odd[used] = [ids is None for ids in found]  # words without ids of their own
+        sizes[used] = [len(ids or b"") // 4 for ids in found]
+        starts[used] = np.cumsum(sizes[used]) - sizes[used]
+        # Lay the words' ids end to end, in the order of the texts.
+        lengths = sizes[codes]
+        ends = np.cumsum(lengths)
+        ids = np.frombuffer(b"".join([part or b"" for part in found]), "<u4")
+        ids = ids[np.repeat(starts[codes] - ends + lengths, lengths) + np.arange(ends[-1])]
+        first_words = opening[lines.offsets.to_numpy()]
+        whole = np.add.reduceat(odd[codes], first_words[:-1], dtype=np.int64) > 0
+        cuts = np.concatenate([[0], ends])[first_words]
+        for text, a, b, alone in zip(texts, cuts[:-1].tolist(), cuts[1:].tolist(), whole.tolist(), strict=True):
             if not text:
                 yield b""
-                continue
-            try:
-                lines = [b"".join([first[line[0]], *map(later.__getitem__, line[1:])]) for line in lines]
-                yield self.line_break.tobytes().join(lines)
-            except TypeError:  # a word without ids of its own
-                yield self._whole(text)
+            else:  # the break before the text's first line isn't part of it
+                yield self._whole(text) if alone else ids[a + 1 : b].tobytes()
 
     def _whole(self, text: str) -> bytes:
         return self._ids(text).tobytes()
@@ -80,7 +96,7 @@ class Encoder:
 
 
 class _Words:
-    """Ids of the words met so far that follow the character ``before``.
+    """Ids of the words met so far with the character ``before`` in front of them.
 
     When the newer half of the store is full, the older half goes; words that
     are still in use have moved over by then.
@@ -95,7 +111,7 @@ class _Words:
         self.opens = np.zeros(max(tokens.values()) + 1, dtype=bool)
         self.opens[[i for token, i in tokens.items() if token.startswith(mark)]] = True
 
-    def learn(self, words: set[str]) -> dict[str, bytes | None]:
+    def learn(self, words: list[str]) -> dict[str, bytes | None]:
         """Ids of at least ``words``; None where the text around a word must be encoded whole."""
         if len(self.new) > CACHED_WORDS:
             self.old, self.new = self.new, {}
@@ -117,9 +133,8 @@ class _Words:
         starts = np.flatnonzero(self.opens[ids])
         if len(starts) != len(words):
             return iter(())
-        skip = self.before == "\n"  # a token of its own, not part of the word
         cuts, data = [*(starts * 4).tolist(), 4 * len(ids)], ids.tobytes()
-        return ((word, data[a + 4 * skip : b]) for word, a, b in zip(words, cuts[:-1], cuts[1:], strict=True))
+        return ((word, data[a:b]) for word, a, b in zip(words, cuts[:-1], cuts[1:], strict=True))
 
 
 @lru_cache(maxsize=2)
