@@ -16,12 +16,17 @@ ROC plan:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dropcast.functions.buckets import bucket_index
 
+#: Score ranges per shuffle partition; several small ones even out the tasks they are dealt over.
+BUCKETS_PER_PARTITION = 4
+
 
 def _label_is(label: str, value) -> Column:
     return F.coalesce(F.col(label) == F.lit(value), F.lit(False))
@@ -123,7 +128,7 @@ def _score_counts(scored: DataFrame, label: str, score: str, positive, negative)
 
 
 def _bucket_count(scored: DataFrame) -> int:
-    return max(1, int(scored.sparkSession.conf.get("spark.sql.shuffle.partitions", "8")))
+    return BUCKETS_PER_PARTITION * int(scored.sparkSession.conf.get("spark.sql.shuffle.partitions", "8"))
 
 
 def roc_table(
@@ -216,7 +221,11 @@ def roc_auc(
     Equals the trapezoid area under :func:`roc_curve`:
     sum over scores of n * (tp - p / 2) / (P * N).
     """
-    table = roc_table(scored, label, score, positive, negative, buckets)
+    return area_under_curve(roc_table(scored, label, score, positive, negative, buckets))
+
+
+def area_under_curve(table: DataFrame) -> DataFrame:
+    """One row ``roc_auc`` from the counts of :func:`roc_table`; in doubles, as products of large counts leave a long."""
     area = F.sum(F.col("n") * (F.col("tp") - F.col("p") / 2.0))
     total_p, total_n = F.max("total_p"), F.max("total_n")
     return table.agg(
@@ -224,6 +233,49 @@ def roc_auc(
     )
 
 
+def calibration(scored: DataFrame, label: str = "label", score: str = "score", groups: int = 10) -> DataFrame:
+    """Predicted against observed rate of the positive class, by groups of rising score.
+
+    ``(decile, n, n_completed, mean_score, completion_rate)``.  A row's group is
+    1 + floor(groups * b / N) with b the number of rows that score strictly
+    lower, so equal scores share a group.  Rows with a null score or a label
+    other than 0 and 1 are left out.
+    """
+    rows = F.col("p") + F.col("n")
+    table = roc_table(scored, label, score).filter(rows > 0)
+    group = F.expr(f"cast(1 + ({groups} * (total_p + total_n - tp - fp)) div (total_p + total_n) as int)")
+    return (
+        table.groupBy(group.alias("decile"))
+        .agg(F.sum(rows).alias("n"), F.sum("p").alias("n_completed"), F.sum(F.col("threshold") * rows).alias("_scores"))
+        .select(
+            "decile",
+            "n",
+            "n_completed",
+            (F.col("_scores") / F.col("n")).alias("mean_score"),
+            (F.col("n_completed") / F.col("n")).alias("completion_rate"),
+        )
+    )
+
+
+def group_metrics(scored: DataFrame, dimensions: Sequence[str], label: str = "label") -> DataFrame:
+    """Recall and false-positive rate for every value of each of the text columns ``dimensions``.
+
+    ``(dimension, group_value, n, n_completed, n_predicted, recall, false_positive_rate)``; null is a group of its
+    own, and a rate without rows to take it from is null.
+    """
+    groups = [F.struct(F.lit(name).alias("dimension"), F.col(name).alias("group_value")) for name in dimensions]
+    rows = scored.select(F.col(label).alias("_label"), (F.col("prediction") == 1.0).alias("_hit"), F.inline(F.array(*groups)))
+    completed, dropped = F.col("_label") == 1, F.col("_label") == 0
+    rate = lambda of: F.try_divide(F.count_if(of & F.col("_hit")), F.count_if(of))
+    return rows.groupBy("dimension", "group_value").agg(
+        F.count("*").alias("n"),
+        F.count_if(completed).alias("n_completed"),
+        F.count_if("_hit").alias("n_predicted"),
+        rate(completed).alias("recall"),
+        rate(dropped).alias("false_positive_rate"),
+    )
+
+
 def roc_auc_binned(
     scored: DataFrame, label: str = "label", score: str = "score", num_bins: int = 1000
 ) -> DataFrame:

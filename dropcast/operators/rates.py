@@ -14,6 +14,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dropcast.functions.buckets import pair_bucket_index
+
+#: Ranges per shuffle partition; several small ones even out the tasks they are dealt over.
+RANGES_PER_PARTITION = 4
 
 
 def event_rate(df: DataFrame, ts: str, window: str = "1 second") -> DataFrame:
@@ -75,40 +79,21 @@ def _arrival_cuts(df: DataFrame, arrival: str, tiebreak: str, k: int) -> tuple[l
     probs = [i / k for i in range(1, k)]
     raw = [c for c in df.select(t.alias("t")).approxQuantile("t", probs, 1.0 / (4 * k)) if c is not None]
     heavy = sorted({c for c in raw if raw.count(c) > 1})
-    # Boundaries are (time, tie, closed): a row belongs after a boundary when
-    # (t, e) >= (time, tie); tie None means "any e" (a new time starts there),
-    # closed=True after a heavy time means "t > time".
-    bounds = [(c, None, False) for c in sorted(set(raw))]
+    # A row lies after a cut (time, tie) when its own (time, tie-break) is not smaller.
+    anything = float("inf")
+    cuts = [(c, -anything) for c in sorted(set(raw))]
     hot = []
     for c in heavy:
         rows = df.filter(t == F.lit(c)).select(F.col(tiebreak).cast("double").alias("e"))
         ties = [v for v in rows.approxQuantile("e", probs, 1.0 / (4 * k)) if v is not None]
         hot += [(c, v) for v in sorted(set(ties)) if ties.count(v) > 1]
-        bounds += [(c, v, False) for v in sorted(set(ties))] + [(c, None, True)]
-    bounds.sort(key=lambda b: (b[0], 1 if b[2] else 0, -float("inf") if b[1] is None else b[1]))
-    return bounds, hot
-
-
-def _range_column(bounds: list, arrival: str, tiebreak: str) -> Column:
-    """Range number (count of boundaries at or before the row) as a balanced CASE tree."""
-    t = F.unix_micros(F.col(arrival)).cast("double")
-    e = F.col(tiebreak).cast("double")
-
-    def before(b) -> Column:
-        time, tie, closed = b
-        if closed:
-            return t <= F.lit(time)
-        if tie is None:
-            return t < F.lit(time)
-        return (t < F.lit(time)) | ((t == F.lit(time)) & (e < F.lit(tie)))
+        cuts += [(c, v) for v in sorted(set(ties))] + [(c, anything)]
+    return sorted(cuts), hot
 
-    def build(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(before(bounds[mid]), build(lo, mid)).otherwise(build(mid + 1, hi))
 
-    return build(0, len(bounds))
+def _range_column(cuts: list[tuple[float, float]], arrival: str, tiebreak: str) -> Column:
+    """Range number: how many cuts lie at or before the row."""
+    return pair_bucket_index(F.unix_micros(F.col(arrival)).cast("double"), F.col(tiebreak), cuts)
 
 
 def _arrival_range(df: DataFrame, arrival: str, tiebreak: str, k: int) -> Column:
@@ -118,7 +103,7 @@ def _arrival_range(df: DataFrame, arrival: str, tiebreak: str, k: int) -> Column
 
 
 def _range_count(df: DataFrame) -> int:
-    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "8")))
+    return RANGES_PER_PARTITION * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "8"))
 
 
 def flag_late(

@@ -1,7 +1,7 @@
 """Train, apply and evaluate the course-completion model.
 
-One model is fitted per Spark application and input folder and shared by the
-model tables below (fitting is the expensive, iterative step; every table
+One model is fitted per Spark application and state of the stored enrollments
+and shared by the model tables below (fitting is the expensive, iterative step; every table
 derived from it is a cheap lazy plan).  The fitted pipeline is saved below the
 session's shared folder.
 """
@@ -9,7 +9,6 @@ session's shared folder.
 from __future__ import annotations
 
 import logging
-import os
 import threading
 
 from pyspark.ml import PipelineModel
@@ -17,7 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dropcast import recipe as R
-from dropcast.operators.evaluate import confusion_from_cells, metrics_summary, outcome_cells, roc_curve
+from dropcast.operators.evaluate import (
+    calibration,
+    confusion_from_cells,
+    group_metrics,
+    metrics_summary,
+    outcome_cells,
+    roc_curve,
+)
 from dropcast.operators.model import feature_importance, fit_logistic, model_parameters, predict, standardize
 from dropcast.plans.enrollment_tables import MODEL_READY_SQL, TRAIN_SQL, training_rows, with_split
 from dropcast.plans.prepare import PREPARED_SQL, engagement_features, load_clean, model_ready, prepare_job
@@ -28,8 +34,16 @@ from dropcast.sources.tables import table_path
 
 LOG = logging.getLogger("dropcast")
 _LOCK = threading.RLock()
-_MODELS: dict[tuple[str, str], PipelineModel] = {}
-_SCORED: dict[tuple[str, str], str] = {}
+_MODELS: dict[tuple, PipelineModel] = {}
+_SCORED: dict[tuple, str] = {}
+
+
+def _input_state(spark: SparkSession, data_dir: str) -> tuple:
+    """Identifies the application and the stored enrollments: each file's name, size and time of change."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, "enrollments"))
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(path)
+    stored = sorted((str(f.getPath()), f.getLen(), f.getModificationTime()) for f in files)
+    return spark.sparkContext.applicationId, *stored
 
 
 def fit_prepared(train: DataFrame) -> PipelineModel:
@@ -38,8 +52,8 @@ def fit_prepared(train: DataFrame) -> PipelineModel:
 
 
 def fitted_model(spark: SparkSession, data_dir: str) -> PipelineModel:
-    """The model fitted on ``data_dir``'s training rows, fitted once per application and saved."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir))
+    """The model fitted on ``data_dir``'s training rows, fitted again only if the stored rows change, and saved."""
+    key = _input_state(spark, data_dir)
     with _LOCK:
         model = _MODELS.get(key)
         if model is None:
@@ -91,7 +105,7 @@ def fit_completion_model_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scored_test_path(spark: SparkSession, data_dir: str) -> str:
     """Folder of the scored test rows, written once per fitted model and read by every table that needs them."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir))
+    key = _input_state(spark, data_dir)
     with _LOCK:
         path = _SCORED.get(key)
         if path is None:
@@ -149,6 +163,18 @@ def model_roc_curve_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return roc_curve(scored_test_rows(spark, data_dir), "label", "score")
 
 
+def model_calibration_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean predicted probability and observed completion rate per decile of the scored test rows."""
+    return calibration(scored_test_rows(spark, data_dir))
+
+
+def model_group_metrics_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the model finds completions equally well for each gender and each motivation label."""
+    test = model_ready_rows(spark, data_dir, "test")
+    scored = predict(fitted_model(spark, data_dir), test, keep=[R.LABEL, R.GENDER, R.MOTIVATION])
+    return group_metrics(scored, [R.GENDER, R.MOTIVATION], R.LABEL)
+
+
 def score_enrollments(model: PipelineModel, prepared: DataFrame) -> DataFrame:
     """``(enrollment_id, margin, score, prediction)`` for every model-ready prepared row."""
     ready = prepared.filter(model_ready())

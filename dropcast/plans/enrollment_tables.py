@@ -54,7 +54,7 @@ from dropcast.plans.prepare import (
 )
 from dropcast.sources.sinks import read_report, report_sink
 from dropcast.sources.tables import read_enrollments, table_path
-from dropcast.session import named_dir
+from dropcast.session import job_dir
 
 LOG = logging.getLogger("dropcast")
 
@@ -599,8 +599,8 @@ SAMPLED_ACTIVITY_HISTOGRAMS_SQL = _histogram_sql(f"WHERE {SAMPLE_SQL}")
 
 
 def report_sink_roundtrip_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the course pivot as Parquet under ``<shared>/reports/course_outcome_pivot`` and read it back."""
-    out_dir = named_dir(spark, "reports")
+    """Write the course pivot as Parquet in a folder of this run and read it back."""
+    out_dir = job_dir(spark, "reports")
     path = report_sink(course_outcome_pivot_table(spark, data_dir), out_dir, "course_outcome_pivot")
     return read_report(spark, path)
 

@@ -66,13 +66,6 @@ def clean_enrollments(raw: DataFrame) -> DataFrame:
     )
 
 
-def activity_dates(df: DataFrame) -> DataFrame:
-    """Add ``start_dt`` and ``last_dt`` parsed strictly from the two d/M/yy text columns."""
-    return df.withColumns(
-        {"start_dt": parse_day_month_year(R.START_DATE_TEXT), "last_dt": parse_day_month_year(R.LAST_DATE_TEXT)}
-    )
-
-
 def feature_columns() -> dict[str, Column]:
     """The derived features as Column expressions over the cleaned export."""
     start, last = parse_day_month_year(R.START_DATE_TEXT), parse_day_month_year(R.LAST_DATE_TEXT)
@@ -191,11 +184,6 @@ def prepare_job(spark: SparkSession, input_path: str, out_dir: str) -> dict:
     }
 
 
-def audit_rows(raw: DataFrame) -> DataFrame:
-    """``(n_loaded, n_clean)`` for the export."""
-    return row_audit(raw, keep_predicate())
-
-
 def cleaning_rules() -> dict[str, Column]:
     """Each cleaning rule as a predicate over the raw export."""
     grade = F.col(R.GRADE)

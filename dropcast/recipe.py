@@ -37,9 +37,6 @@ COUNT_DEFAULTS = {
 GRADE_DEFAULT_TEXT = "0"
 GRADE_DEFAULT = 0.0
 
-# Format of the two activity-date columns (day/month/two-digit year, 20yy).
-DATE_FORMAT = "d/M/yy"
-
 # The twelve model features, in model order.
 FEATURES = (
     "viewed",

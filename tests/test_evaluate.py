@@ -77,3 +77,34 @@ def test_empty_scored_table(spark):
     assert E.roc_auc(df).first()["roc_auc"] is None
     assert E.weighted_f1(df).first()["weighted_f1"] is None
     assert sorted(r["n"] for r in E.confusion_matrix(df).collect()) == [0, 0, 0, 0]
+
+
+def test_auc_of_very_large_classes(spark):
+    # Counts of six and 194 billion rows: their product doesn't fit a long.
+    p, n = 6_000_000_000, 194_000_000_000
+    rows = [(0.9, p, 0, p, 0, p, n), (0.1, 0, n, p, n, p, n)]
+    table = spark.createDataFrame(rows, "threshold double, p long, n long, tp long, fp long, total_p long, total_n long")
+    assert E.area_under_curve(table).first()["roc_auc"] == pytest.approx(1.0)
+
+
+def test_many_score_ranges(spark):
+    df = spark.range(20_000).select((F.col("id") % 3 == 0).cast("int").alias("label"), F.rand(3).alias("score"))
+    few, many = (E.roc_auc(df, buckets=k).first()["roc_auc"] for k in (2, 5_000))
+    assert many == pytest.approx(few, abs=1e-12)
+
+
+def test_calibration_by_hand(spark):
+    # Twenty rows; the five lowest scores are equal and share the first group.
+    rows = [(int(i % 4 == 0), max(i, 4) / 20) for i in range(20)]
+    got = {r["decile"]: tuple(r)[1:] for r in E.calibration(spark.createDataFrame(rows, "label int, score double")).collect()}
+    assert got[1] == pytest.approx((5, 2, 0.2, 0.4))
+    assert got[3] == pytest.approx((1, 0, 0.25, 0.0))
+    assert got[10] == pytest.approx((2, 0, 0.925, 0.0))
+    assert sum(n for n, *_ in got.values()) == 20 and 2 not in got
+
+
+def test_group_metrics_by_hand(spark):
+    rows = [("m", 1, 1.0), ("m", 1, 0.0), ("m", 0, 1.0), ("m", 0, 0.0), ("M", 0, 0.0), (None, 1, 1.0)]
+    scored = spark.createDataFrame(rows, "gender string, label int, prediction double")
+    got = {r["group_value"]: tuple(r)[2:] for r in E.group_metrics(scored, ["gender"]).collect()}
+    assert got == {"m": (4, 2, 2, 0.5, 0.5), "M": (1, 0, 0, None, 0.0), None: (1, 1, 1, 1.0, None)}

@@ -75,3 +75,18 @@ def test_prepare_job_writes_the_rule_audit(spark, small_dir):
     written = {r["rule"]: (r["n_all"], r["n_kept"]) for r in spark.read.parquet(result["cleaning_rule_audit_path"]).collect()}
     lazy = {r["rule"]: (r["n_all"], r["n_kept"]) for r in T.cleaning_rule_audit_table(spark, small_dir).collect()}
     assert written == lazy and len(written) == 7
+
+
+def test_changed_enrollments_give_a_new_model(spark, sf001, tmp_path):
+    def coefficients():
+        return [r["coefficient"] for r in M.fit_completion_model_table(spark, str(tmp_path)).collect()]
+
+    stored = spark.read.parquet(f"{sf001}/enrollments.parquet")
+    path = str(tmp_path / "enrollments.parquet")
+    stored.write.parquet(path)
+    first, scored = coefficients(), M.predict_test_rows_table(spark, str(tmp_path)).count()
+    assert coefficients() == first
+    # More rows arrive: the same learners again, with more events.
+    stored.withColumn("nevents", stored["nevents"] * 3 + 1).write.mode("append").parquet(path)
+    assert coefficients() != first
+    assert M.predict_test_rows_table(spark, str(tmp_path)).count() == 2 * scored
