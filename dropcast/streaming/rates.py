@@ -61,15 +61,17 @@ def run_rate_stream(
     watermark: str = "10 minutes",
     available_now: bool = True,
     trigger_interval: str = "1 minute",
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Start the rate stream, appending closed windows to ``out_dir``.
 
     With ``available_now`` the query processes everything that has landed and
     stops (call it again later to continue from the checkpoint); otherwise it
     keeps running with a ``trigger_interval`` processing-time trigger and the
-    caller stops it.
+    caller stops it.  ``max_files_per_trigger`` bounds a micro-batch, so that a
+    first run doesn't take a whole backlog at once; files are taken oldest first.
     """
-    counts = rate_stream(spark, source_dir, ts, window, watermark)
+    counts = rate_stream(spark, source_dir, ts, window, watermark, max_files_per_trigger=max_files_per_trigger)
     writer = (
         counts.writeStream.format("parquet")
         .outputMode("append")

@@ -63,3 +63,12 @@ def test_continuous_mode_resumes_from_checkpoint(spark):
     run_rate_stream(spark, landing, out, ckpt, "event_time", "1 second", "5 seconds")
     got = {int((r["window_start"] - T0).total_seconds()): r["n"] for r in spark.read.parquet(out).collect()}
     assert got == {0: 1, 1: 2, 30: 1}
+
+
+def test_batch_limit(spark):
+    base = tempfile.mkdtemp(prefix="rate-stream-limit-")
+    landing, out, ckpt = f"{base}/landing", f"{base}/out", f"{base}/ckpt"
+    for k, seconds in enumerate([[0, 1], [20], [40]]):
+        _land(spark, landing, seconds, 10 * k)
+    query = run_rate_stream(spark, landing, out, ckpt, "event_time", "1 second", "5 seconds", max_files_per_trigger=1)
+    assert [p["numInputRows"] for p in query.recentProgress if p["numInputRows"]] == [2, 1, 1]
