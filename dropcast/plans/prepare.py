@@ -32,7 +32,6 @@ from dropcast.operators.cleaning import (
     null_sentinel,
     text_to_number,
 )
-from dropcast.operators.profile import row_audit
 from dropcast.sources.sinks import report_sink
 from dropcast.sources.tables import read_enrollments, table_path
 

@@ -63,8 +63,6 @@ def test_audit_counts_every_copy(spark):
 
 
 def test_late_flags_with_a_heavy_arrival_time(spark):
-    from pyspark.sql import functions as F
-
     from dropcast.operators.rates import _arrival_range
 
     rnd = random.Random(11)
