@@ -23,7 +23,7 @@ from dropcast.llm import (
     url_filter,
 )
 from dropcast.llm.components import connected_components
-from dropcast.llm.tokens import default_vocabulary
+from dropcast.llm.tokens import default_vocabulary, encoder
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, kept string"
@@ -218,3 +218,12 @@ def test_components_of_a_chain_and_a_star(spark):
     edges = [(k, k + 1) for k in range(50)] + [(100, k) for k in range(101, 160)] + [(7, 7)]
     got = {row["node"]: row["component"] for row in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
     assert got == {k: 0 for k in range(51)} | {k: 100 for k in range(100, 160)}
+
+
+def test_encoding_by_word_equals_encoding_whole_texts():
+    encode = encoder(default_vocabulary())
+    # Made-up texts with the white space that decides where a tokenizer splits.
+    texts = ["", None, "\n", "a", " a", "a ", "a  b", "a\n\nb", "x\n", "\nx", "\ta b", "é ñ\nü", "don't stop\nI'll go", "a b a\nb a"]
+    whole = [np.array(encode.tokenizer.encode(text or "", add_special_tokens=False).ids, "<u4").tobytes() for text in texts]
+    assert list(encode.encode(texts)) == whole
+    assert list(encode.encode([])) == []
