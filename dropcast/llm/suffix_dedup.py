@@ -101,6 +101,9 @@ def key_sets(texts: list[str | None]) -> Iterator[tuple[int, np.ndarray, np.ndar
     """Yield (index of the first text, keys per text, keys), with a key as often as its gram occurs."""
     for first, held in _chunks(texts):
         grams, keys, inside, begins = _keys(held)
+        if not len(keys):
+            yield first, np.zeros(len(held), np.int64), keys
+            continue
         edge = np.zeros(WIDTH - 1, np.uint64)
         covering = _sliding(np.concatenate([edge, np.where(inside, keys, np.uint64(0)), edge]), WIDTH, np.maximum)
         at = np.flatnonzero((covering == grams) & (covering > 0))

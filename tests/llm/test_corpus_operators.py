@@ -106,6 +106,13 @@ def test_repeated_passages_match_a_scan_of_all_windows(spark, documents):
     assert result(suffix_dedup.repeated_passages_table, spark, documents) == expected
 
 
+@pytest.mark.parametrize("texts", [[""], [" ".join(map(str, range(400_000))), "short"]], ids=["empty", "after_a_long_one"])
+def test_texts_too_short_for_a_passage_stay_whole(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    kept = {row["doc_id"]: bytes(row["kept"]).decode() for row in suffix_dedup.without_repeats(docs).collect()}
+    assert kept == dict(enumerate(texts))
+
+
 def encoded() -> list:
     tokenizer = Tokenizer.from_file(default_vocabulary())
     return [np.array(tokenizer.encode(t or "", add_special_tokens=False).ids + [0], "<u4") for t in made_up_texts()]
