@@ -9,7 +9,9 @@ The pivots come from a bounded sample, every vector is indexed.  Equal vectors
 are held once.  A pair is looked at in the list of the first pivot that it
 shares, so it counts once; long lists are cut into blocks that tasks compare two
 at a time.  Lists get no longer with the corpus as long as the number of pivots
-may grow (see ``MOST_PIVOTS``), and only slowly after that.
+may grow (see ``MOST_PIVOTS``), and only slowly after that.  A large group of near
+copies is the exception: it meets in the lists of a few pivots, as all of its pairs
+count.
 
 Defined results for odd rows: vectors that are null, zero or hold a null or
 non-finite component have no links; so have vectors whose length differs from
@@ -34,15 +36,22 @@ COSINE = 0.9
 #: Pivots a vector is listed under, and how many a pair must share to be compared.
 LISTED, SHARED = 8, 2
 LEAST_PIVOTS, MOST_PIVOTS = 64, 4096
+#: Pivots are less alike than this; of many close ones, near copies would each list others.
+PIVOT_COSINE = 0.7
 BLOCK_ROWS = 512
 TASK_ROWS = 4096
 
 
 def choose_pivots(vectors: DataFrame, n: int) -> np.ndarray:
-    """``n`` reference points: the vectors with the smallest hashes, a sample that reruns agree on."""
+    """Reference points that lie apart, out of the ``n`` vectors with the smallest hashes, a sample that reruns agree on."""
     rows = vectors.select("vector").orderBy(F.xxhash64("vector"), "vector").limit(n).collect()
     points = np.array([row["vector"] for row in rows], dtype=np.float64)
-    return points / np.linalg.norm(points, axis=1, keepdims=True)
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    apart = np.ones(len(points), bool)
+    for k in range(len(points)):
+        if apart[k]:
+            apart[k + 1 :] &= points[k + 1 :] @ points[k] < PIVOT_COSINE
+    return points[apart]
 
 
 def with_pivots(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
@@ -80,7 +89,7 @@ def _compare(rows: pa.Table) -> pa.Table:
         listed = np.zeros((len(own), len(names)), np.float32)
         listed[np.arange(len(own))[:, None], column.reshape(len(own), -1)] = 1
         earlier = listed[:, names < pivot]
-        linked = (listed @ listed.T >= SHARED) & (earlier @ earlier.T == 0)
+        linked = (listed @ listed.T >= min(SHARED, near.shape[1])) & (earlier @ earlier.T == 0)
         if i != j:
             linked &= block[own][:, None] != block[own][None, :]
         np.fill_diagonal(linked, False)

@@ -211,6 +211,18 @@ def test_vector_links_have_the_recall_of_brute_force(spark):
     assert sum(found.values()) >= 0.9 * exact.sum()
 
 
+def test_links_in_a_large_group_of_near_copies(spark):
+    rng = np.random.default_rng(6)
+    points = rng.normal(size=(12_000, 64))
+    points[:4000] = points[0] + 0.23 * points[:4000]  # cosines about 0.95
+    points = points.astype(np.float32)
+    rows = spark.createDataFrame(list(enumerate(points.tolist())), "vec_id long, embedding array<float>")
+    found = sum(row["n_links"] for row in embedding_dedup.vector_links(rows).where("vec_id < 4000").collect())
+    unit = points[:4000].astype(float) / np.linalg.norm(points[:4000].astype(float), axis=1, keepdims=True)
+    exact = int((unit @ unit.T >= 0.9).sum()) - 4000
+    assert 0.97 * exact <= found <= exact
+
+
 def test_classifier_on_held_out_rows(spark):
     rng = random.Random(1)
     good = lambda: " ".join("".join(rng.choices("aeinrst", k=5)) for _ in range(60))
