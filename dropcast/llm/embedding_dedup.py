@@ -72,8 +72,19 @@ def with_pivots(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
     )
 
 
+def _first_connected(linked: np.ndarray) -> np.ndarray:
+    """Per row the first row that it is connected with, over any number of links."""
+    label, fresh = np.arange(len(linked)), linked.any(axis=1)
+    for first in np.flatnonzero(fresh).tolist():
+        reached = np.array([first] if fresh[first] else [], np.int64)
+        while len(reached):
+            label[reached], fresh[reached] = first, False
+            reached = np.flatnonzero(linked[reached].any(axis=0) & fresh)
+    return label
+
+
 def _compare(rows: pa.Table) -> pa.Table:
-    """Within pairs of blocks: how many vectors each one is linked with, and a link to the first of them."""
+    """Within pairs of blocks: how many vectors each one is linked with, and the first of all that it is connected with."""
     keys = np.stack([rows[name].to_numpy() for name in ("pivot", "i", "j")])
     order = np.lexsort(keys)
     cuts = np.flatnonzero(np.concatenate([[True], (np.diff(keys[:, order]) != 0).any(axis=0), [True]]))
@@ -101,7 +112,7 @@ def _compare(rows: pa.Table) -> pa.Table:
         some = linked.any(axis=1)
         if some.any():
             n = linked[some] @ copies[own]
-            out.append(np.stack([vec[own][some], n, vec[own][linked[some].argmax(axis=1)]]))
+            out.append(np.stack([vec[own][some], n, vec[own][_first_connected(linked)[some]]]))
     found = np.concatenate(out, axis=1) if out else np.zeros((3, 0), np.int64)
     return pa.table({name: pa.array(column, pa.int64()) for name, column in zip(("vec", "n", "other"), found, strict=True)})
 

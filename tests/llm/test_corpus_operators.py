@@ -223,6 +223,16 @@ def test_links_in_a_large_group_of_near_copies(spark):
     assert 0.97 * exact <= found <= exact
 
 
+def test_vector_classes_of_chains_are_whole(spark):
+    angles = np.radians([*range(0, 151, 25), *range(190, 316, 25)])
+    points = np.stack([np.cos(angles), np.sin(angles)], axis=1)[np.random.default_rng(7).permutation(len(angles))]
+    linked = points @ points.T >= 0.9
+    expected = (np.linalg.matrix_power(linked.astype(int), len(points)) > 0).argmax(axis=1)
+    rows = spark.createDataFrame(list(enumerate(points.tolist())), "vec_id long, embedding array<double>")
+    got = {row["vec_id"]: row["component_id"] for row in embedding_dedup.vector_links(rows).collect()}
+    assert got == dict(enumerate(expected.tolist()))
+
+
 def test_classifier_on_held_out_rows(spark):
     rng = random.Random(1)
     good = lambda: " ".join("".join(rng.choices("aeinrst", k=5)) for _ in range(60))
