@@ -2,10 +2,11 @@
 
 A URL is looked up under a few keys (host suffixes with path beginnings, and
 its canonical spelling).  The keys of all listed entries are folded into a
-blocked Bloom filter of fixed size: one 64-bit word per block, four bits per
-key.  Only keys that the filter lets through are joined with the list itself,
-which removes the false positives.  The filter never grows with the list, so it
-can always be broadcast; a longer list only lets more keys through to the join.
+blocked Bloom filter: one 64-bit word per block, four bits per key.  Only keys
+that the filter lets through are joined with the list itself, which removes the
+false positives.  The filter has a word for every eight entries, up to
+``MOST_BLOCKS`` words, so it can always be broadcast; a list beyond some 16
+million entries only lets more keys through to the join.
 
 Defined results for odd rows: a null URL, or one without ``://``, has an empty
 host and path, matches nothing and is allowed; repeated rows are judged alike;
@@ -31,7 +32,7 @@ HOST_RULES = (
 #: Hosts with one of these words are link farms; every spelling of their pages' addresses is listed.
 FARM_WORDS = ("spam", "casino", "pills")
 
-FILTER_BLOCKS = 1 << 16
+LEAST_BLOCKS, MOST_BLOCKS, BLOCK_KEYS = 1 << 10, 1 << 21, 8
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 
@@ -51,8 +52,8 @@ def canonical(host: Column, path: Column) -> Column:
     return F.concat(F.regexp_replace(host, r"^(www|m)\.", ""), F.regexp_replace(path, r"(\.html?|/)$", ""))
 
 
-def _block(key: Column) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(FILTER_BLOCKS))
+def _block(key: Column, blocks: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(blocks))
 
 
 def _bits(key: Column) -> Column:
@@ -64,15 +65,24 @@ def _bits(key: Column) -> Column:
     return word
 
 
-def bloom_filter(entries: DataFrame, key: str = "key") -> DataFrame:
-    """The filter's non-empty blocks (block, word): at most 65,536 rows, whatever the length of the list."""
-    return entries.groupBy(_block(F.col(key)).alias("block")).agg(F.bit_or(_bits(F.col(key))).alias("word"))
+def filter_blocks(n: int) -> int:
+    """Words of the filter for a list of ``n`` entries."""
+    return min(MOST_BLOCKS, max(LEAST_BLOCKS, n // BLOCK_KEYS))
+
+
+def bloom_filter(entries: DataFrame, blocks: int) -> DataFrame:
+    """The filter's non-empty blocks (block, word) over the column ``key``: at most ``blocks`` rows."""
+    return entries.groupBy(_block(F.col("key"), blocks).alias("block")).agg(F.bit_or(_bits(F.col("key"))).alias("word"))
 
 
 def look_up(keys: DataFrame, entries: DataFrame) -> DataFrame:
-    """Rows of ``keys`` (with a column ``key``) that are listed, with the entry's other columns."""
-    blocks = F.broadcast(bloom_filter(entries))
-    possible = keys.withColumn("block", _block(F.col("key"))).withColumn("bits", _bits(F.col("key")))
+    """Rows of ``keys`` (with a column ``key``) that are listed, with the entry's other columns.
+
+    ``entries`` are read several times: pass a stored table.
+    """
+    size = filter_blocks(entries.count())
+    blocks = F.broadcast(bloom_filter(entries, size))
+    possible = keys.withColumn("block", _block(F.col("key"), size)).withColumn("bits", _bits(F.col("key")))
     possible = possible.join(blocks, "block").where(F.col("word").bitwiseAND(F.col("bits")) == F.col("bits"))
     return possible.drop("block", "word", "bits").join(entries, "key")
 
