@@ -68,7 +68,7 @@ def item_windows(items: DataFrame) -> DataFrame:
     found = known.sparkSession.createDataFrame([], schema)
     for length in sorted(row["n"] for row in lengths):
         own = known if length == WINDOW else known.where(F.size("words") == length)
-        each = with_fingerprints(own, length).select("item", "words", F.posexplode("prints").alias("at", "key"))
+        each = with_fingerprints(own, length).select("item", "words", F.posexplode_outer("prints").alias("at", "key"))
         each = each.select("item", "key", F.slice("words", F.col("at") + 1, F.lit(length)).alias("window"))
         each = each.groupBy("key", "window").agg(F.collect_set("item").alias("items"))
         found = found.unionByName(each.select(F.lit(length).alias("length"), "key", "window", "items"))
@@ -82,7 +82,8 @@ def occurrences(docs: DataFrame, windows: DataFrame) -> DataFrame:
     whole = docs.select(*kept, words(F.col("text")).alias("_words"))
     piece = lambda at: F.struct(at.alias("piece_at"), F.slice("_words", at + 1, F.lit(PIECE_WORDS + WINDOW - 1)).alias("words"))
     last = F.greatest(F.size("_words") - 1, F.lit(0))
-    pieces = whole.select(*kept, F.inline(F.transform(F.sequence(F.lit(0), last, F.lit(PIECE_WORDS)), piece)))
+    # The outer forms keep Spark from testing the generated arrays' sizes first, which would work them out twice.
+    pieces = whole.select(*kept, F.inline_outer(F.transform(F.sequence(F.lit(0), last, F.lit(PIECE_WORDS)), piece)))
     found = None
     for length in sorted(row["length"] for row in windows.select("length").distinct().collect()):
         # Neighbours with one fingerprint are looked up once, but no more of them than share a gram.
@@ -92,7 +93,7 @@ def occurrences(docs: DataFrame, windows: DataFrame) -> DataFrame:
             i.alias("at"), F.get("prints", i).alias("key"), F.slice("words", i + 1, F.lit(length + reach - 1)).alias("around")
         )
         places = F.filter(F.sequence(F.lit(0), F.size("prints") - 1), new)
-        hits = with_fingerprints(pieces, length).select(*kept, "piece_at", F.inline(F.transform(places, around)))
+        hits = with_fingerprints(pieces, length).select(*kept, "piece_at", F.inline_outer(F.transform(places, around)))
         hits = look_up(hits, windows.where(F.col("length") == length))
         hits = hits.select("*", F.explode(F.sequence(F.lit(0), F.lit(reach - 1))).alias("_step"))
         hits = hits.where(F.slice("around", F.col("_step") + 1, F.lit(length)) == F.col("window"))

@@ -25,18 +25,18 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import sentencepiece
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dropcast.llm.staging import stage, table
-from dropcast.llm.tokens import Encoder, default_vocabulary
+from dropcast.llm.tokens import SPACE, Encoder, PieceEncoder, default_vocabulary
 
 PIECES = "piece_bpe_32k.model"
-SPACE = "▁"
 #: Characters of text that are aligned at once.
-CHUNK_CHARS = 1_000_000
+CHUNK_CHARS = 400_000
+#: Words whose ids a Python worker keeps for each tokenizer.
+CACHED_WORDS = 150_000
 
 CHUNKS = (
     "chunk long, docs array<long>, sizes_a array<long>, sizes_b array<long>, ids_a binary, ids_b binary,"
@@ -61,37 +61,38 @@ class Vocabularies:
     """Two tokenizers, the bytes of their tokens, and for each A id the B id of the same bytes (-1 if there is none)."""
 
     def __init__(self, path_a: str, path_b: str) -> None:
-        self.a = Encoder(path_a)
+        self.a = Encoder(path_a, CACHED_WORDS)
         self.a.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        self.b = sentencepiece.SentencePieceProcessor(model_file=path_b)
+        self.b = PieceEncoder(path_b, CACHED_WORDS)
         spelled, ids = byte_of_character(), self.a.tokenizer.get_vocab()
         with open(path_a, encoding="utf-8") as file:
             special = {token["id"] for token in json.load(file)["added_tokens"]}
         self.bytes_a = [b""] * (max(ids.values()) + 1)
         for token, k in ids.items():
             self.bytes_a[k] = token.encode() if k in special else bytes(spelled[c] for c in token)
-        self.bytes_b = [self._piece(k) for k in range(self.b.get_piece_size())]
+        self.bytes_b = [self._piece(k) for k in range(len(self.b.pieces))]
         by_bytes = {}
-        for k in sorted(range(len(self.bytes_b)), key=lambda k: (not self.b.is_byte(k), k)):
+        for k in sorted(range(len(self.bytes_b)), key=lambda k: (not self.b.tokenizer.is_byte(k), k)):
             by_bytes[self.bytes_b[k]] = k  # a piece comes before the fallback for its byte
         self.same = np.array([by_bytes.get(token, -1) if token else -1 for token in self.bytes_a])
         self.sizes_a, self.sizes_b = (np.array([*map(len, tokens)]) for tokens in (self.bytes_a, self.bytes_b))
         self.kind_a, self.kind_b = ("<u2" if len(tokens) <= 1 << 16 else "<u4" for tokens in (self.bytes_a, self.bytes_b))
 
     def _piece(self, k: int) -> bytes:
-        piece = self.b.id_to_piece(k)
-        if self.b.is_byte(k):
+        piece, kinds = self.b.pieces[k], self.b.tokenizer
+        if kinds.is_byte(k):
             return bytes([int(piece[1:-1], 16)])
-        return b"" if self.b.is_control(k) or self.b.is_unknown(k) else piece.replace(SPACE, " ").encode()
+        return b"" if kinds.is_control(k) or kinds.is_unknown(k) else piece.replace(SPACE, " ").encode()
 
     def encode(self, texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The A and B ids of each text with a space in front; none where either doesn't give back the text's bytes."""
-        spaced = [" " + text if text else "" for text in texts]
-        pieces = self.b.encode([text or "" for text in texts], num_threads=1)
-        for text, ids_a, ids_b in zip(spaced, self.a.encode(spaced), pieces, strict=True):
-            data, a = text.encode(), np.frombuffer(ids_a, "<u4")
-            whole = data == b"".join(map(self.bytes_a.__getitem__, a.tolist())) == b"".join(map(self.bytes_b.__getitem__, ids_b))
-            yield (a, np.array(ids_b, np.int64)) if whole else (a[:0], np.zeros(0, np.int64))
+        # A letter in front is a token of its own, and makes the first word one that follows a space.
+        spaced = ["x " + text if text else "" for text in texts]
+        for text, *coded in zip(spaced, self.a.encode(spaced), self.b.encode(spaced), strict=True):
+            a, b = (np.frombuffer(ids, "<u4")[1:] for ids in coded)
+            written = (b"".join(map(tokens.__getitem__, ids.tolist())) for tokens, ids in ((self.bytes_a, a), (self.bytes_b, b)))
+            data = text[1:].encode()
+            yield (a, b) if all(data == own for own in written) else (a[:0], b[:0])
 
     def common_ends(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Places in ``a`` and ``b`` of the tokens that end at the same byte: the last ones of each group."""
@@ -127,7 +128,7 @@ def encoded_chunks(docs: DataFrame, path_a: str, path_b: str, chunk_chars: int =
             coded = list(both.encode(texts))
             a, b = (np.concatenate(side) for side in zip(*coded, strict=True))
             last_a, last_b = both.common_ends(a, b)
-            a_linked, b_linked = a[last_a].astype(np.int64), b[last_b]
+            a_linked, b_linked = a[last_a].astype(np.int64), b[last_b].astype(np.int64)
             alike = both.same[a_linked] == b_linked
             same[:] += np.bincount(a_linked[alike], minlength=len(same))
             pairs, times = np.unique((a_linked[~alike] << 32) + b_linked[~alike], return_counts=True)
@@ -189,8 +190,8 @@ def align(docs: DataFrame, path_a: str, path_b: str, chunk_chars: int = CHUNK_CH
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
-                yield _documents(row, vocabularies(path_a, path_b), *known.value)
+            for k in range(len(batch)):  # a row at a time, as each holds many documents
+                yield _documents(batch.slice(k, 1).to_pylist()[0], vocabularies(path_a, path_b), *known.value)
 
     numbers = ["docs", "sizes_a", "sizes_b", "ids_a", "ids_b", "pairs", "counts"]
     alike = spark.createDataFrame([(int(a), int(both.same[a]), int(same[a])) for a in np.flatnonzero(same)], "a long, b long, n long")

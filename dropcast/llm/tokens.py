@@ -1,10 +1,10 @@
 """Encoding whole texts to token ids inside Spark tasks.
 
 A byte-level vocabulary never merges across the space in front of a word, so a
-text's ids are those of its words, one after the other.  Each Python worker
-keeps the ids of words it has met, and only new words go through the tokenizer.
-Texts with unusual white space, and vocabularies of another kind, are encoded
-whole.
+text's ids are those of its words, one after the other; nor does a vocabulary of
+pieces without spaces inside.  Each Python worker keeps the ids of words it has
+met lately, and only new words go through the tokenizer.  Texts with unusual white
+space, and vocabularies of another kind, are encoded whole.
 """
 
 from __future__ import annotations
@@ -17,11 +17,13 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 VOCABULARY = "byte_bpe_50k.json"
 CACHED_WORDS = 350_000
 CHUNK_CHARS = 3_000_000
+SPACE = "\u2581"  # how a vocabulary of pieces writes a space
 
 
 def default_vocabulary() -> str:
@@ -30,9 +32,10 @@ def default_vocabulary() -> str:
 
 
 class Encoder:
-    """Encodes texts with the tokenizer file ``path``."""
+    """Encodes texts with the tokenizer file ``path`` of the tokenizers library."""
 
-    def __init__(self, path: str) -> None:
+    def __init__(self, path: str, cached_words: int = CACHED_WORDS) -> None:
+        self.cached_words = cached_words
         self.tokenizer = Tokenizer.from_file(path)
         with open(path, encoding="utf-8") as file:
             kind = json.load(file)
@@ -89,11 +92,38 @@ class Encoder:
                 yield self._whole(text) if alone else ids[a + 1 : b].tobytes()
 
     def _whole(self, text: str) -> bytes:
-        return self._ids(text).tobytes()
+        return self.ids(text).tobytes()
 
-    def _ids(self, text: str) -> np.ndarray:
+    def ids(self, text: str) -> np.ndarray:
+        """The ids of ``text``, encoded as a whole."""
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
 
+    def opening(self, before: str) -> np.ndarray:
+        """Per id whether its token begins with the character ``before``, a space or a line break."""
+        mark = "\u0120" if before == " " else "\u010a"  # how a byte-level vocabulary writes the two characters
+        tokens = self.tokenizer.get_vocab()
+        opens = np.zeros(max(tokens.values()) + 1, dtype=bool)
+        opens[[i for token, i in tokens.items() if token.startswith(mark)]] = True
+        return opens
+
+
+class PieceEncoder(Encoder):
+    """Encodes texts with the vocabulary file ``path`` of the sentencepiece library, which puts a space in front."""
+
+    def __init__(self, path: str, cached_words: int = CACHED_WORDS) -> None:
+        self.cached_words = cached_words
+        self.tokenizer = SentencePieceProcessor(model_file=path)
+        self.pieces = [self.tokenizer.id_to_piece(k) for k in range(self.tokenizer.get_piece_size())]
+        self.by_word = not any(SPACE in piece.lstrip(SPACE) or "\n" in piece for piece in self.pieces)
+        self.first, self.later = _Words(self, "\n"), _Words(self, " ")
+
+    def ids(self, text: str) -> np.ndarray:
+        ids = self.tokenizer.encode(text[1:] if text[:1] == " " else text)
+        return np.array(ids[1:] if text[:1] == "\n" else ids, dtype="<u4")
+
+    def opening(self, before: str) -> np.ndarray:
+        return np.array([piece.startswith(SPACE) if before == " " else piece == "<0x0A>" for piece in self.pieces])
+
 
 class _Words:
     """Ids of the words met so far with the character ``before`` in front of them.
@@ -106,14 +136,11 @@ class _Words:
         self.encoder, self.before = encoder, before
         self.new: dict[str, bytes | None] = {}
         self.old: dict[str, bytes | None] = {}
-        mark = "\u0120" if before == " " else "\u010a"  # how a byte-level vocabulary writes the two characters
-        tokens = encoder.tokenizer.get_vocab()
-        self.opens = np.zeros(max(tokens.values()) + 1, dtype=bool)
-        self.opens[[i for token, i in tokens.items() if token.startswith(mark)]] = True
+        self.opens = encoder.opening(before)
 
     def learn(self, words: list[str]) -> dict[str, bytes | None]:
         """Ids of at least ``words``; None where the text around a word must be encoded whole."""
-        if len(self.new) > CACHED_WORDS:
+        if len(self.new) > self.encoder.cached_words:
             self.old, self.new = self.new, {}
         unmet = []
         for word in [word for word in words if word not in self.new]:
@@ -129,7 +156,7 @@ class _Words:
 
     def _encode(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
         """Encode ``words`` as one text and cut it where a token opens with the character before a word."""
-        ids = self.encoder._ids("".join([self.before + word for word in words]))
+        ids = self.encoder.ids("".join([self.before + word for word in words]))
         starts = np.flatnonzero(self.opens[ids])
         if len(starts) != len(words):
             return iter(())
