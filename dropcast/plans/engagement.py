@@ -11,31 +11,46 @@ from dropcast.sources import read_activity_log
 from dropcast.sources.tables import table_path
 
 SESSION_GAP_SECONDS = 30 * 60
+#: Stretch of time whose events of one learner and course are sorted together.
+PART_SECONDS = 24 * 3600
 
 
-def sessions(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+def sessions(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS, part_seconds: int = PART_SECONDS) -> DataFrame:
     """Sessions of (event_id, event_time, learner_id, course_id): a longer pause than ``gap_seconds`` starts a new one.
 
+    Time is cut into parts, and sessions are found within each, so that no task
+    sorts the whole history of a learner who is always there.  Only the first and
+    last session of a part can go on in its neighbours; these are then joined up.
     Rows without a learner are left out.  An event that was delivered several
     times counts once.
     """
     own = ["learner_id", "course_id"]
-    in_time = Window.partitionBy(*own).orderBy("event_time")
-    pause = F.unix_micros("event_time") - F.unix_micros(F.lag("event_time").over(in_time))
-    opens = F.coalesce((pause > gap_seconds * 1_000_000).cast("int"), F.lit(0))
     known = events.where("learner_id is not null").select("event_id", "event_time", *own).distinct()
-    numbered = known.withColumn("opens", opens).withColumn(
-        "session", F.sum("opens").over(in_time.rangeBetween(Window.unboundedPreceding, 0))
+    known = known.withColumn("_part", F.floor(F.unix_seconds("event_time") / part_seconds))
+    in_part = _numbered(known, [*own, "_part"], "event_time", "event_time", gap_seconds)
+    found = in_part.groupBy(*own, "_part", "_session").agg(
+        F.min("event_time").alias("session_start"),
+        F.max("event_time").alias("session_end"),
+        F.count_distinct("event_id").alias("n_events"),
     )
-    return (
-        numbered.groupBy(*own, "session")
-        .agg(
-            F.min("event_time").alias("session_start"),
-            F.max("event_time").alias("session_end"),
-            F.count_distinct("event_id").alias("n_events"),
-        )
-        .drop("session")
+    last = F.max("_session").over(Window.partitionBy(*own, "_part"))
+    found = found.withColumn("_at_border", (F.col("_session") == 0) | (F.col("_session") == last))
+    result = [*own, "session_start", "session_end", "n_events"]
+    # Two rows per part at most.
+    borders = _numbered(found.where("_at_border").select(*result), own, "session_start", "session_end", gap_seconds)
+    joined = borders.groupBy(*own, "_session").agg(
+        F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"), F.sum("n_events").alias("n_events")
     )
+    return found.where("not _at_border").select(*result).unionByName(joined.select(*result))
+
+
+def _numbered(rows: DataFrame, own: list[str], start: str, end: str, gap_seconds: int) -> DataFrame:
+    """Number the sessions of each group from 0: a new one opens where ``start`` is too long after the ``end`` before it."""
+    in_time = Window.partitionBy(*own).orderBy(start)
+    pause = F.unix_micros(start) - F.unix_micros(F.lag(end).over(in_time))
+    opens = F.coalesce((pause > gap_seconds * 1_000_000).cast("int"), F.lit(0))
+    upto = in_time.rangeBetween(Window.unboundedPreceding, 0)
+    return rows.withColumn("_opens", opens).withColumn("_session", F.sum("_opens").over(upto)).drop("_opens")
 
 
 def session_activity_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Table readers with declared schemas, and report sinks."""
 
 from dropcast.sources.schemas import ACTIVITY_LOG_SCHEMA, COURSES_SCHEMA, ENROLLMENTS_SCHEMA
-from dropcast.sources.sinks import read_report, report_sink
+from dropcast.sources.sinks import read_report, report_sink, write_csv_export
 from dropcast.sources.tables import (
     csv_scan,
     read_activity_log,
@@ -21,4 +21,5 @@ __all__ = [
     "read_report",
     "report_sink",
     "table_path",
+    "write_csv_export",
 ]

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from dropcast.sources.schemas import ACTIVITY_LOG_SCHEMA, COURSES_SCHEMA, ENROLLMENTS_SCHEMA
+from dropcast.sources.sinks import EXPORT_CSV
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -21,10 +22,12 @@ def read_enrollments(spark: SparkSession, path: str) -> DataFrame:
     """The raw learner-course export, one row per stored row, values as stored.
 
     ``path`` holds Parquet, or CSV if it ends in ``.csv``: UTF-8 with a header
-    line, a null as an empty field and empty text as a quoted empty field.
+    line, a null as an empty field and empty text as a quoted empty field.  As
+    text may hold line breaks, one task reads a CSV file from start to end: large
+    exports should come as a folder of several files.
     """
     if path.rstrip("/").endswith(".csv"):
-        return csv_scan(spark, path, ENROLLMENTS_SCHEMA, multiLine=True, escape='"', nullValue="\0", emptyValue="")
+        return csv_scan(spark, path, ENROLLMENTS_SCHEMA, **EXPORT_CSV, multiLine=True, nullValue="\0", emptyValue="")
     return spark.read.schema(ENROLLMENTS_SCHEMA).parquet(path)
 
 
@@ -47,7 +50,7 @@ def csv_scan(spark: SparkSession, path: str, schema: StructType | None = None, *
     field reads as null, so an export that must keep empty text apart from
     missing values should mark nulls with its own ``nullValue``.
     """
-    reader = spark.read.option("header", True).options(**options)
+    reader = spark.read.options(**{"header": True, **options})
     if schema is not None:
         return reader.schema(schema).csv(path)
     return reader.option("inferSchema", True).csv(path)

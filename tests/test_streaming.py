@@ -6,6 +6,7 @@ import datetime as dt
 import tempfile
 
 from dropcast.sources.schemas import ACTIVITY_LOG_SCHEMA
+from dropcast.streaming.ingest import read_ingested, run_activity_ingest
 from dropcast.streaming.rates import run_rate_stream, windowed_counts
 
 T0 = dt.datetime(2013, 3, 4, 0, 0, 0)
@@ -72,3 +73,43 @@ def test_batch_limit(spark):
         _land(spark, landing, seconds, 10 * k)
     query = run_rate_stream(spark, landing, out, ckpt, "event_time", "1 second", "5 seconds", max_files_per_trigger=1)
     assert [p["numInputRows"] for p in query.recentProgress if p["numInputRows"]] == [2, 1, 1]
+
+
+def _deliver(spark, landing, deliveries):
+    """Land made-up deliveries (event id, minute received, learner); the events themselves happened long before or later."""
+    at = lambda minute: T0 + dt.timedelta(minutes=minute)
+    rows = [(e, at(-5000 * (e or 0) % 7919), at(m), who, "c", "x", 2**60 + 1, None, f"{e}") for e, m, who in deliveries]
+    spark.createDataFrame(rows, ACTIVITY_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+
+
+def test_ingest_keeps_the_first_delivery_across_batches_and_restarts(spark):
+    base = tempfile.mkdtemp(prefix="ingest-")
+    paths = f"{base}/landing", f"{base}/log", f"{base}/ckpt"
+    batches = [
+        [(1, 3, 9), (1, 0, 7), (2, 1, None), (2, 1, None), (None, 2, 1)],
+        [(1, 15, 7), (3, 16, 8), (2, 60, None)],
+        [(3, 70, 8), (4, 200, 1)],
+        [(1, 220, 7), (5, 221, 5), (4, 230, 1)],
+    ]
+    for deliveries in batches:  # every batch restarts the query
+        _deliver(spark, paths[0], deliveries)
+        run_activity_ingest(spark, *paths)
+    stored = read_ingested(spark, paths[1])
+    assert stored.schema == ACTIVITY_LOG_SCHEMA
+    got = sorted((row["event_id"] or 0, (row["received_at"] - T0).seconds // 60, row["learner_id"]) for row in stored.collect())
+    first = [(0, 2, 1), (1, 0, 7), (2, 1, None), (3, 16, 8), (4, 200, 1), (5, 221, 5)]
+    # Event 1 came again after more than an hour, when it may be stored again.
+    assert [row for row in got if row != (1, 220, 7)] == first
+    assert {row["session_id"] for row in stored.collect()} == {2**60 + 1}
+    assert "event_date" in spark.read.parquet(paths[1]).columns
+
+
+def test_what_ingest_remembers_stays_bounded(spark):
+    base = tempfile.mkdtemp(prefix="ingest-state-")
+    paths = f"{base}/landing", f"{base}/log", f"{base}/ckpt"
+    for hour in range(0, 8, 2):
+        _deliver(spark, paths[0], [(1000 * hour + k, 60 * hour + k % 30, k) for k in range(500)])
+        run_activity_ingest(spark, *paths)
+    state = spark.read.format("statestore").load(paths[2])
+    assert state.selectExpr("sum(size(value.groupState.ids))").first()[0] == 500
+    assert read_ingested(spark, paths[1]).count() == 2000
