@@ -173,23 +173,29 @@ def sized(docs: DataFrame) -> DataFrame:
 
 def source_mix_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its size, its source's size and target, and how many of its words the mix takes."""
-    docs = stage(sized(table(spark, data_dir, "documents")), "mix_sizes")
-    mixed, sources = mix(docs, cycling_weights(docs))
+    # Rows are told apart by a number that is stored with them, whatever their ids are.
+    sizes = sized(table(spark, data_dir, "documents")).withColumn("_row", F.monotonically_increasing_id())
+    docs = stage(sizes, "mix_sizes")
+    mixed, sources = mix(docs.select(F.col("_row").alias("doc_id"), "source", "size"), cycling_weights(docs))
     taken = mixed.groupBy(F.col("doc_id").alias("_doc")).agg(F.sum("length").alias("taken"))
     sources = sources.select(F.col("source").alias("_source"), "source_size", "target")
     return (
         docs.join(sources, F.col("source").eqNullSafe(F.col("_source")))
-        .join(taken, F.col("doc_id") == F.col("_doc"), "left")
+        .join(taken, F.col("_row") == F.col("_doc"), "left")
         .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0).cast("long")).alias("taken"))
     )
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """The documents of the mix: each row of ``docs`` as often as the mix takes it, to the nearest whole number."""
-    sizes = stage(sized(docs), "mix_sizes")
+    """The documents of the mix: each row of ``docs`` as often as the mix takes it, to the nearest whole number.
+
+    Rows that agree in id, source and text share what the mix takes of them evenly.
+    """
+    same = F.xxhash64("doc_id", "source", "text")
+    sizes = stage(docs.select(same.alias("doc_id"), "source", n_words(F.col("text")).alias("size")), "mix_sizes")
     taken = mix(sizes, cycling_weights(sizes))[0].groupBy("doc_id").agg(F.sum("length").alias("_taken"))
     whole = sizes.groupBy("doc_id").agg(F.sum("size").alias("_size"))
     times = taken.join(whole, "doc_id").select(F.col("doc_id").alias("_doc"), F.round(F.col("_taken") / F.col("_size")).alias("_times"))
-    repeated = docs.join(times.where("_times > 0"), F.col("doc_id") == F.col("_doc"))
+    repeated = docs.withColumn("_same", same).join(times.where("_times > 0"), F.col("_same") == F.col("_doc"))
     repeated = repeated.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times").cast("int"))))
     return repeated.select(*(F.col(f"`{name}`") for name in docs.columns))

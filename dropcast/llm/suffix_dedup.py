@@ -14,9 +14,10 @@ Burrows-Wheeler transform yields the windows that they have in common (see
 ``bwt``).
 
 Defined results for odd rows: a null text is empty; nothing is removed from
-texts shorter than ``LENGTH`` bytes; a null id comes before all others; rows that
-share an id count as one document and must hold the same text; an empty table
-gives an empty result.
+texts shorter than ``LENGTH`` bytes; documents without an id come before all
+others, in an order that their texts decide; rows that share an id count as one
+document and must hold the same text; an empty table gives an empty result.  Every
+row of the input gives one row, with its other columns.
 """
 
 from __future__ import annotations
@@ -27,8 +28,9 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dropcast.llm.bwt import repeated_earlier
 from dropcast.llm.ngram_join import RUNS, bucket_of, column_ids, deal_columns, joined, shared_columns
@@ -42,7 +44,6 @@ CHUNK_BYTES = 2_000_000
 #: Bytes of text for one bucket.
 BUCKET_BYTES = 12_000_000
 LEAST_BUCKETS = 64
-NO_ID = -(1 << 63)
 
 _BASE = 0xD6E8FEB86659FD93
 _BYTE = np.random.default_rng(8).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -240,32 +241,40 @@ def _cut(key: tuple, docs: pa.Table, marks: pa.Table) -> pa.Table:
         columns["kept"].append(b"".join(data[i:j] for i, j in zip(edges[::2], edges[1::2], strict=True)))
     lists = pa.list_(pa.int64())
     kinds = {"n_bytes": pa.int64(), "starts": lists, "ends": lists, "kept": pa.binary()}
-    return pa.table({"doc_id": docs["doc_id"]} | {name: pa.array(columns[name], kind) for name, kind in kinds.items()})
+    return pa.table({"row": docs["row"]} | {name: pa.array(columns[name], kind) for name, kind in kinds.items()})
+
+
+def _place(doc_id: Column, text: Column) -> Column:
+    """A number that orders documents: their id, or one far below all others for documents without one."""
+    return F.coalesce(doc_id, F.lit(-(1 << 63)) + F.pmod(F.xxhash64(text), F.lit(1 << 48)))
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
-    """Documents (doc_id, text) without repeated passages: doc_id, n_bytes, starts, ends (of what went), kept (bytes)."""
-    docs = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), "text")
+    """Documents (doc_id, text, ...) without repeated passages: ``row`` (a struct of their columns but the text), n_bytes,
+    starts, ends (of what went), kept (bytes)."""
+    rest = F.struct(*(F.col(f"`{name}`") for name in docs.columns if name != "text"))
+    whole = docs.select(_place(F.col("doc_id"), F.col("text")).alias("doc_id"), "text", rest.alias("row"))
+    docs = whole.select("doc_id", "text")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(LEAST_BUCKETS, size // BUCKET_BYTES)
     keys = docs.mapInArrow(deal_columns(buckets, key_sets), f"bucket long, {RUNS}")
     marks = keys.groupBy("bucket").applyInArrow(shared_columns(buckets), f"bucket long, {RUNS}, found binary")
-    dealt = docs.withColumn("bucket", F.pmod("doc_id", F.lit(buckets))).groupBy("bucket")
-    segments = dealt.cogroup(marks.select("bucket", "codes").groupBy("bucket")).applyInArrow(
+    dealt = lambda frame: frame.withColumn("bucket", F.pmod("doc_id", F.lit(buckets))).groupBy("bucket")
+    segments = dealt(docs).cogroup(marks.select("bucket", "codes").groupBy("bucket")).applyInArrow(
         _segments(buckets), f"bucket long, {SPANS}, keys binary, contents binary"
     )
     spans = segments.groupBy("bucket").applyInArrow(_repeats(buckets), f"bucket long, {SPANS}")
-    kept = "doc_id long, n_bytes long, starts array<long>, ends array<long>, kept binary"
-    cut = dealt.cogroup(spans.groupBy("bucket")).applyInArrow(_cut, kept)
-    return cut.withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))
+    numbers = T.ArrayType(T.LongType())
+    kept = T.StructType([whole.schema["row"]]).add("n_bytes", T.LongType()).add("starts", numbers).add("ends", numbers)
+    return dealt(whole).cogroup(spans.groupBy("bucket")).applyInArrow(_cut, kept.add("kept", T.BinaryType()))
 
 
 def repeated_passages_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its bytes, how many of them repeat earlier text, in how many spans, and a digest of the rest."""
-    cut = without_repeats(table(spark, data_dir, "documents"))
+    cut = without_repeats(table(spark, data_dir, "documents").select("doc_id", "text"))
     removed = F.col("n_bytes") - F.octet_length("kept")
     return cut.select(
-        "doc_id",
+        "row.doc_id",
         "n_bytes",
         removed.cast("long").alias("n_removed"),
         F.size("starts").cast("long").alias("n_spans"),
@@ -280,7 +289,5 @@ def trimmed_documents(docs: DataFrame) -> DataFrame:
     """
     cut = without_repeats(docs).where("octet_length(kept) > 0 or n_bytes = 0")
     text = F.make_valid_utf8(F.col("kept").cast("string"))
-    cut = cut.select(F.col("doc_id").alias("_doc"), text.alias("_text"))
-    joined_docs = docs.drop("text", "n_chars").join(cut, F.col("doc_id").eqNullSafe(F.col("_doc")))
-    new = {"text": F.col("_text"), "n_chars": F.length("_text").cast("long")}
-    return joined_docs.select(*(new.get(name, F.col(f"`{name}`")).alias(name) for name in docs.columns))
+    new = {"text": text, "n_chars": F.length(text).cast(docs.schema["n_chars"].dataType)} if "n_chars" in docs.columns else {"text": text}
+    return cut.select(*(new.get(name, F.col(f"row.`{name}`")).alias(name) for name in docs.columns))

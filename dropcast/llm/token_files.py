@@ -23,6 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from dropcast.functions.buckets import bucket_index
 from dropcast.llm.staging import table
 from dropcast.llm.tokens import default_vocabulary, encoder
 from dropcast.session import job_dir
@@ -62,36 +63,59 @@ def unpack_block(data: bytes, start: int = 0) -> np.ndarray:
     return gaps + np.uint32(low)
 
 
+def encoded(docs: DataFrame, vocabulary: str, end_id: int = 0) -> DataFrame:
+    """The ids of ``docs`` (doc_id, text), each closed by ``end_id``: as 16-bit numbers where all of a text's ids allow it."""
+    end = np.array([end_id], "<u4").tobytes()
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            wide, values = [], []
+            for ids in encoder(vocabulary).encode(batch["text"].to_pylist()):
+                ids = np.frombuffer(ids + end, "<u4")
+                wide.append(bool(ids.max() >> 16))
+                values.append(ids.tobytes() if wide[-1] else ids.astype("<u2").tobytes())
+            yield pa.record_batch([batch["doc_id"], pa.array(wide, pa.bool_()), pa.array(values, pa.binary())], ["doc_id", "wide", "ids"])
+
+    return docs.select("doc_id", "text").mapInArrow(encode, "doc_id long, wide boolean, ids binary")
+
+
+def in_order(rows: DataFrame, doc_ids: DataFrame) -> DataFrame:
+    """Sort ``rows`` by doc_id over all partitions, cut at quantiles of ``doc_ids``: finding them reads no other column."""
+    n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    cuts = doc_ids.approxQuantile("doc_id", [k / n for k in range(1, n)], 1 / (4 * n)) if n > 1 else []
+    shard = F.coalesce(bucket_index(F.col("doc_id"), cuts), F.lit(0)).cast("int")
+    return rows.repartitionById(n, shard).sortWithinPartitions("doc_id")
+
+
 def write_tokens(docs: DataFrame, path: str, vocabulary: str, end_id: int = 0) -> None:
     """Encode the whole texts of ``docs`` (doc_id, text) and write them to ``path`` in ascending order of doc_id."""
-    end = np.array([end_id], "<u4").tobytes()
 
-    def row(shard: int, number: int, doc_ids: list, parts: list[bytes]) -> pa.RecordBatch:
-        ids = np.frombuffer(b"".join(parts), "<u4")
+    def row(shard: int, number: int, doc_ids: list, parts: list[np.ndarray]) -> pa.RecordBatch:
+        ids = np.concatenate(parts).astype("<u4")
         blocks = [pack_block(ids[k : k + BLOCK]) for k in range(0, len(ids), BLOCK)]
         starts = np.cumsum([0, *map(len, blocks[:-1])]).tolist()
-        values = [[shard], [number], [doc_ids], [[len(part) // 4 for part in parts]], [starts], [b"".join(blocks)]]
+        values = [[shard], [number], [doc_ids], [[len(part) for part in parts]], [starts], [b"".join(blocks)]]
         lists = pa.list_(pa.int64())
         kinds = [pa.int32(), pa.int32(), lists, lists, lists, pa.binary()]
         names = ["shard", "row", "doc_ids", "lengths", "block_starts", "data"]
         return pa.record_batch([pa.array(v, k) for v, k in zip(values, kinds, strict=True)], names)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard, number, encode = TaskContext.get().partitionId(), 0, encoder(vocabulary).encode
+        shard, number = TaskContext.get().partitionId(), 0
         doc_ids, parts, size = [], [], 0
         for batch in batches:
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encode(batch["text"].to_pylist()), strict=True):
+            for doc_id, wide, ids in zip(*(batch[name].to_pylist() for name in ("doc_id", "wide", "ids")), strict=True):
                 doc_ids.append(doc_id)
-                parts.append(ids + end)
-                size += len(parts[-1]) // 4
+                parts.append(np.frombuffer(ids, "<u4" if wide else "<u2"))
+                size += len(parts[-1])
                 if size >= ROW_IDS:
                     yield row(shard, number, doc_ids, parts)
                     doc_ids, parts, size, number = [], [], 0, number + 1
         if parts:
             yield row(shard, number, doc_ids, parts)
 
-    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    ordered.mapInArrow(pack, ROWS).write.parquet(path)
+    # Texts are encoded where they are read; only their ids are shuffled.
+    in_order(encoded(docs, vocabulary, end_id), docs).mapInArrow(pack, ROWS).write.parquet(path)
 
 
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:

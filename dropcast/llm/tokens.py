@@ -21,7 +21,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 VOCABULARY = "byte_bpe_50k.json"
-CACHED_WORDS = 350_000
+CACHED_WORDS = 200_000
 CHUNK_CHARS = 3_000_000
 SPACE = "\u2581"  # how a vocabulary of pieces writes a space
 

@@ -109,7 +109,7 @@ def test_repeated_passages_match_a_scan_of_all_windows(spark, documents):
 @pytest.mark.parametrize("texts", [[""], [" ".join(map(str, range(400_000))), "short"]], ids=["empty", "after_a_long_one"])
 def test_texts_too_short_for_a_passage_stay_whole(spark, texts):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
-    kept = {row["doc_id"]: bytes(row["kept"]).decode() for row in suffix_dedup.without_repeats(docs).collect()}
+    kept = {row["row"]["doc_id"]: bytes(row["kept"]).decode() for row in suffix_dedup.without_repeats(docs).collect()}
     assert kept == dict(enumerate(texts))
 
 
