@@ -14,13 +14,15 @@ copies is the exception: it meets in the lists of a few pivots, as all of its pa
 count.
 
 Defined results for odd rows: vectors that are null, zero or hold a null or
-non-finite component have no links; so have vectors whose length differs from
-the most common one; rows that repeat an id are separate vectors under that id;
-an empty table gives an empty result.
+non-finite component have no links, nor have those without an id; vectors of
+different lengths are never linked, and each length has an index of its own; rows
+that repeat an id are separate vectors under that id; an empty table gives an
+empty result.
 """
 
 from __future__ import annotations
 
+import functools
 import math
 
 import numpy as np
@@ -67,9 +69,8 @@ def with_pivots(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
             lists = pa.array(list(near.astype(np.int64)), pa.list_(pa.int64()))
             yield pa.record_batch([batch["vec"], column, batch["copies"], lists], ["vec", "vector", "copies", "near"])
 
-    return vectors.select("vec", "vector", "copies").mapInArrow(
-        order, "vec long, vector array<float>, copies long, near array<long>"
-    )
+    kind = vectors.schema["vector"].dataType.simpleString()
+    return vectors.select("vec", "vector", "copies").mapInArrow(order, f"vec long, vector {kind}, copies long, near array<long>")
 
 
 def _first_connected(linked: np.ndarray) -> np.ndarray:
@@ -117,27 +118,35 @@ def _compare(rows: pa.Table) -> pa.Table:
     return pa.table({name: pa.array(column, pa.int64()) for name, column in zip(("vec", "n", "other"), found, strict=True)})
 
 
-def vector_links(vectors: DataFrame) -> DataFrame:
-    """Similar vectors of (vec_id, embedding): (vec_id, n_links, component_id) for vectors with a link."""
-    norm = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double"))
-    usable = vectors.where("vec_id is not null").select("vec_id", F.col("embedding").cast("array<float>").alias("vector"))
-    usable = usable.where(F.col("vector").isNotNull() & ~F.exists("vector", lambda x: x.isNull()))
-    usable = usable.where((norm > 0) & (norm < float("inf")))
-    length = usable.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    usable = usable.where(F.size("vector") == (length["n"] if length else 0))
-    single = stage(usable.groupBy("vector").agg(F.min("vec_id").alias("vec"), F.count("*").alias("copies")), "vectors")
-    n = single.count()
-    if not n:
-        return vectors.sparkSession.createDataFrame([], "vec_id long, n_links long, component_id long")
+def _similar(single: DataFrame, n: int) -> DataFrame:
+    """Links between ``n`` different vectors of one length: (vec, n, other)."""
     pivots = choose_pivots(single, min(MOST_PIVOTS, max(LEAST_PIVOTS, 2 * math.isqrt(n))))
     listed = stage(with_pivots(single, pivots), "vector_lists").withColumn("pivot", F.explode("near"))
     pairs = stage(block_pairs(listed, "pivot", "vec", BLOCK_ROWS), "vector_blocks")
     tasks = F.pmod(F.xxhash64("pivot", "i", "j"), F.lit(max(64, pairs.count() // TASK_ROWS)))
     found = pairs.groupBy(tasks.alias("task")).applyInArrow(_compare, "vec long, n long, other long")
-    found = stage(found, "vector_links")
+    return stage(found, "vector_links")
+
+
+def vector_classes(vectors: DataFrame) -> DataFrame:
+    """One row per row of ``vectors`` (vec_id, embedding): (vec_id, n_links, component_id), a vector without links being
+    a class of its own."""
+    double = vectors.schema["embedding"].dataType.simpleString() != "array<float>"
+    norm = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double"))
+    rows = vectors.select("vec_id", F.col("embedding").cast("array<double>" if double else "array<float>").alias("vector"))
+    whole = F.col("vec_id").isNotNull() & F.col("vector").isNotNull() & ~F.exists("vector", lambda x: x.isNull())
+    rows = rows.withColumn("_usable", F.coalesce(whole & (norm > 0) & (norm < float("inf")), F.lit(False)))
+    usable = rows.where("_usable").drop("_usable")
+    alone = rows.where("not _usable").select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
+    single = stage(usable.groupBy("vector").agg(F.min("vec_id").alias("vec"), F.count("*").alias("copies")), "vectors")
+    lengths = single.groupBy(F.size("vector").alias("length")).count().collect()  # one, or a few
+    if not lengths:
+        return alone
+    found = [_similar(single.where(F.size("vector") == length), n) for length, n in lengths]
+    found = functools.reduce(DataFrame.unionByName, found)
     classes = connected_components(found.select(F.col("vec").alias("a"), F.col("other").alias("b")))
     links = found.groupBy("vec").agg(F.sum("n").alias("n"))
-    whole = (
+    classes = (
         single.join(links, "vec", "left")
         .join(classes, F.col("vec") == F.col("node"), "left")
         .select(
@@ -146,17 +155,15 @@ def vector_links(vectors: DataFrame) -> DataFrame:
             F.coalesce("component", "vec").alias("component_id"),
         )
     )
-    return usable.join(whole, "vector").where("n_links > 0").select("vec_id", "n_links", "component_id")
+    return usable.join(classes, "vector").select("vec_id", "n_links", "component_id").unionByName(alone)
+
+
+def vector_links(vectors: DataFrame) -> DataFrame:
+    """The rows of :func:`vector_classes` that have a link."""
+    return vector_classes(vectors).where("n_links > 0")
 
 
 def near_vectors_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per vector: its links, the smallest id of its class, and whether it stands for the class."""
-    vectors = table(spark, data_dir, "embeddings").select("vec_id", "embedding")
-    links = vector_links(vectors).withColumnRenamed("vec_id", "_vec")
-    component = F.coalesce("component_id", "vec_id")
-    return vectors.join(links, F.col("vec_id") == F.col("_vec"), "left").select(
-        "vec_id",
-        F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
-        component.alias("component_id"),
-        F.coalesce(F.col("vec_id") == component, F.lit(False)).alias("kept"),
-    )
+    classes = vector_classes(table(spark, data_dir, "embeddings").select("vec_id", "embedding"))
+    return classes.withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(False)))

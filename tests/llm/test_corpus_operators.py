@@ -223,6 +223,16 @@ def test_links_in_a_large_group_of_near_copies(spark):
     assert 0.97 * exact <= found <= exact
 
 
+def test_each_vector_has_one_row_whatever_its_id_and_length(spark, tmp_path):
+    a, b = [1.0, 0.0, 2.0], [0.5, 1.0]
+    rows = [(1, a), (1, a), (2, b), (3, b), (4, [2.0, 0.01, 4.0]), (5, None), (None, a), (6, [0.0, 0.0]), (7, [1e-200, 1.0])]
+    spark.createDataFrame(rows, "vec_id long, embedding array<double>").write.parquet(f"{tmp_path}/embeddings.parquet")
+    got = [tuple(row) for row in embedding_dedup.near_vectors_table(spark, str(tmp_path)).collect()]
+    expected = [(1, 2, 1, True)] * 2 + [(2, 1, 2, True), (3, 1, 2, False), (4, 2, 1, False)]
+    expected += [*((k, 0, k, True) for k in (5, 6, 7)), (None, 0, None, False)]
+    assert sorted(got, key=str) == sorted(expected, key=str)
+
+
 def test_vector_classes_of_chains_are_whole(spark):
     angles = np.radians([*range(0, 151, 25), *range(190, 316, 25)])
     points = np.stack([np.cos(angles), np.sin(angles)], axis=1)[np.random.default_rng(7).permutation(len(angles))]
