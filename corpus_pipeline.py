@@ -2,6 +2,9 @@
 
 Each stage takes the documents that the one before it left, and is written as
 Parquet before the next one starts, so a lost executor costs a re-read at most.
+
+Documents need no id: rows without one, or with a repeated one, are kept apart.  A
+document without words fails the quality rules; an empty table gives no pieces.
 """
 
 from __future__ import annotations

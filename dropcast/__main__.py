@@ -9,6 +9,12 @@ Examples::
     python -m dropcast rates    --input /data/activity_log.parquet --out /data/jobs/rates/run-1
     python -m dropcast rate-stream --landing /data/landing --out /data/rates/out --checkpoint /data/rates/ckpt \\
                                 --window "1 minute" --watermark "10 minutes"
+    python -m dropcast ingest   --landing /data/landing --out /data/log --checkpoint /data/log_ckpt
+    python -m dropcast tune     --input /data/enrollments.csv --out /data/jobs/tune/run-1
+    python -m dropcast backtest --input /data/enrollments.csv --courses /data/courses.parquet --out /data/jobs/backtest/run-1
+    python -m dropcast drift    --input /data/enrollments.csv --courses /data/courses.parquet --out /data/jobs/drift
+
+``--input`` takes the enrollment export as Parquet, or as CSV if the path ends in ``.csv``.
 
 The session comes from ``SparkSession.builder.getOrCreate()``, so cluster
 settings are given the usual way (``spark-submit --conf ...``).  Each command
@@ -46,6 +52,18 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--checkpoint", required=True)
     p.add_argument("--window", default="1 minute")
     p.add_argument("--watermark", default="10 minutes")
+    p = sub.add_parser("ingest", help="add newly landed activity files to the stored log, each event once")
+    p.add_argument("--landing", required=True)
+    p.add_argument("--out", required=True)
+    p.add_argument("--checkpoint", required=True)
+    p = sub.add_parser("tune", help="choose the regularization strength by cross-validation, save the best model")
+    p.add_argument("--input", required=True)
+    p.add_argument("--out", required=True)
+    for name, text in (("backtest", "train on earlier terms, test on the next"), ("drift", "how far features moved between terms")):
+        p = sub.add_parser(name, help=text)
+        p.add_argument("--input", required=True)
+        p.add_argument("--courses", required=True)
+        p.add_argument("--out", required=True)
     return parser
 
 
@@ -71,6 +89,21 @@ def main(argv: list[str] | None = None) -> dict:
 
         rates = activity_rate_job(spark, args.input, args.out)
         result = {"out": args.out, "windows": rates.count()}
+    elif args.command == "ingest":
+        from dropcast.streaming.ingest import run_activity_ingest
+
+        query = run_activity_ingest(spark, args.landing, args.out, args.checkpoint)
+        result = {"out": args.out, "batches": len(query.recentProgress)}
+    elif args.command == "tune":
+        from dropcast.plans.tuning import tune_regularization_job
+
+        results = tune_regularization_job(spark, args.input, args.out)
+        result = {"out": args.out, "best": results.where("is_best").first().asDict()}
+    elif args.command in ("backtest", "drift"):
+        from dropcast.plans.terms import feature_drift_job, term_backtest_job
+
+        job = term_backtest_job if args.command == "backtest" else feature_drift_job
+        result = {"out": args.out, "rows": job(spark, args.input, args.courses, args.out).count()}
     else:
         from dropcast.streaming.rates import run_rate_stream
 
