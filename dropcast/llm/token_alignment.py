@@ -116,7 +116,7 @@ def _spellings(n_a: int, n_b: int) -> list[str]:
 
 
 def encoded_chunks(docs: DataFrame, path_a: str, path_b: str, chunk_chars: int = CHUNK_CHARS) -> DataFrame:
-    """The ids of ``docs`` (doc_id, text) in both vocabularies, a run of documents per row, with the run's links:
+    """The compressed ids of ``docs`` (doc_id, text) in both vocabularies, a run of documents per row, with the run's links:
     different pairs of unlike tokens (``pairs``, ``times``).  The last row of a task counts the links of tokens with the
     same bytes by A id (``same``)."""
 
@@ -133,7 +133,7 @@ def encoded_chunks(docs: DataFrame, path_a: str, path_b: str, chunk_chars: int =
             same[:] += np.bincount(a_linked[alike], minlength=len(same))
             pairs, times = np.unique((a_linked[~alike] << 32) + b_linked[~alike], return_counts=True)
             sizes = [[len(ids) for ids in side] for side in zip(*coded, strict=True)]
-            ids = a.astype(both.kind_a).tobytes(), b.astype(both.kind_b).tobytes()
+            ids = (pa.compress(x.astype(kind).tobytes(), "zstd", asbytes=True) for x, kind in ((a, both.kind_a), (b, both.kind_b)))
             return row((task << 32) + number, docs, *sizes, *ids, pairs, times, None)
 
         docs, texts, size = [], [], 0
@@ -199,9 +199,13 @@ def align(docs: DataFrame, path_a: str, path_b: str, chunk_chars: int = CHUNK_CH
     return back.select(*numbers).mapInArrow(judge, DOCUMENTS), unlike.unionByName(alike)
 
 
+def _unpacked(data: bytes, n: int, kind: str) -> np.ndarray:
+    return np.frombuffer(pa.decompress(data, n * np.dtype(kind).itemsize, "zstd", asbytes=True), kind).astype(np.int64)
+
+
 def _documents(row: dict, both: Vocabularies, same: np.ndarray, highest: np.ndarray) -> pa.RecordBatch:
     """The documents of one chunk, with the corpus-wide counts of their links."""
-    a, b = np.frombuffer(row["ids_a"], both.kind_a).astype(np.int64), np.frombuffer(row["ids_b"], both.kind_b).astype(np.int64)
+    a, b = (_unpacked(row[f"ids_{x}"], sum(row[f"sizes_{x}"]), kind) for x, kind in (("a", both.kind_a), ("b", both.kind_b)))
     last_a, last_b = both.common_ends(a, b)
     a_linked, b_linked = a[last_a], b[last_b]
     counts = same[a_linked]
