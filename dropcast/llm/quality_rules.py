@@ -4,7 +4,9 @@ Each rule looks at one measure of a document and votes *good*, *bad* or
 abstains.  Expectation-maximisation over the counts of vote patterns estimates
 how each rule votes on good and on bad documents, without any labels; a
 document's posterior probability of being good then replaces the usual "must
-pass every rule".  Measures, votes and posteriors are column expressions; only
+pass every rule".  A rule may therefore be strict: where it often speaks against
+documents that all others like, such as those with one repeated line, its vote
+comes to count for little.  Measures, votes and posteriors are column expressions; only
 the pattern counts (at most 3 to the number of rules) reach the Python driver.
 
 Defined results for odd rows: a null or blank text has no words and fails the
@@ -27,13 +29,14 @@ SPACE = r"\x20\x09-\x0D"
 WORD = f"[^{SPACE}]+"
 WINDOW = 8
 
-MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals")
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals", "n_symbol_runs")
 
 #: (name, measure as SQL, bad from, good up to): a vote is bad at or above the first bound, good at or below the second.
 RULES = (
     ("symbols", "n_symbols / word_chars", 0.05, 0.01),
     ("repeated_words", "n_repeat_words / n_words", 0.3, 0.1),
-    ("duplicate_lines", "n_dup_lines / n_words", 0.02, 0.0),
+    ("duplicate_lines", "n_dup_lines / n_words", 1e-9, 0.0),
+    ("symbol_runs", "n_symbol_runs / n_words", 0.2, 0.05),
     ("capitals", "n_capitals / word_chars", 0.4, 0.15),
     ("short_words", "n_words / word_chars", 0.5, 0.35),
     ("long_words", "word_chars / n_words", 14.0, 10.0),
@@ -49,17 +52,19 @@ class VoteModel:
 
 
 def with_measures(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Add the measures of the whole text: counts of words, characters in words, symbols, capitals, repeated lines
-    and words that lie in an eight-word window found at least twice in the text."""
+    """Add the measures of the whole text: counts of words, characters in words, symbols, runs of symbols, capitals,
+    repeated lines and words that lie in an eight-word window found at least twice in the text."""
     kept = [F.col(f"`{c}`") for c in docs.columns if c not in MEASURES]
     body = F.coalesce(F.col(text), F.lit(""))
     left = lambda pattern: F.length(F.regexp_replace(body, pattern, "")).cast("long")
+    symbols = F.regexp_replace(body, r"[^#*$%&|<>]+", " ")
     lines = F.filter(F.split(body, "\n"), lambda line: line.rlike(f"[^{SPACE}]"))
     frame = docs.select(
         *kept,
         F.regexp_extract_all(body, F.lit(WORD), F.lit(0)).alias("_words"),
         (F.length(body) - left(WORD)).alias("word_chars"),
-        left(r"[^#*$%&|<>]+").alias("n_symbols"),
+        F.length(F.translate(symbols, " ", "")).cast("long").alias("n_symbols"),
+        F.size(F.filter(F.split(symbols, " "), lambda run: run != "")).cast("long").alias("n_symbol_runs"),
         left(r"[^A-Z]+").alias("n_capitals"),
         lines.alias("_lines"),
     )
@@ -67,6 +72,7 @@ def with_measures(docs: DataFrame, text: str = "text") -> DataFrame:
         *kept,
         "word_chars",
         "n_symbols",
+        "n_symbol_runs",
         "n_capitals",
         F.size("_words").cast("long").alias("n_words"),
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
@@ -134,13 +140,11 @@ def fit_votes(measured: DataFrame, rounds: int = 50) -> VoteModel:
 def estimate(patterns: list[tuple[dict[str, int], int]], rules: list[str], rounds: int = 50) -> VoteModel:
     """Two-class model of vote patterns.
 
-    It starts from "good unless a rule says bad", and nine tenths of every
-    pattern's weight stay there, so that the classes can't drift to some other
-    split of the corpus (say, by length).
+    It starts from "good unless a rule says bad".  What the rules are worth then
+    follows from how they agree with each other.
     """
     total = sum(n for _, n in patterns)
-    start = [0.02 if min(votes.values(), default=1) < 0 else 0.98 for votes, _ in patterns]
-    good = start
+    good = [0.02 if min(votes.values(), default=1) < 0 else 0.98 for votes, _ in patterns]
     prior, log_odds = 0.5, {rule: {-1: 0.0, 0: 0.0, 1: 0.0} for rule in rules}
     for _ in range(rounds if total else 0):
         n_good = sum(g * n for g, (_, n) in zip(good, patterns, strict=True))
@@ -156,7 +160,7 @@ def estimate(patterns: list[tuple[dict[str, int], int]], rules: list[str], round
                 log_odds[rule][vote] = min(odds, 0.0) if vote < 0 else max(odds, 0.0) if vote > 0 else 0.0
         base = math.log(prior / (1 - prior))
         scores = [base + sum(log_odds[r][v] for r, v in votes.items()) for votes, _ in patterns]
-        good = [0.9 * at + 0.1 / (1 + math.exp(-max(-500.0, score))) for at, score in zip(start, scores, strict=True)]
+        good = [1 / (1 + math.exp(-max(-500.0, score))) for score in scores]
     return VoteModel(prior, log_odds)
 
 
