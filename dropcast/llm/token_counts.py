@@ -5,8 +5,9 @@ added text, -1 and minus its tokens for a deleted one; a revised text is a
 deletion of the old and an addition of the new one.  The totals are the sums
 over all batches, so no stored text is read again.
 
-A batch is known by its id.  Committing it again (after a failure, say) adds
-another attempt beside the first, and the totals count one attempt per batch.
+A batch is known by its id, and its first commit counts: committing it again
+(after a failure, say) changes nothing.  Should two runs commit a batch at the same
+time, both leave an attempt, and the totals take the one that started first.
 
 Defined results for odd rows: a null or empty text counts as a document with no
 tokens; null source or language is a group of its own; repeated rows count each
@@ -15,6 +16,7 @@ time; an empty batch changes nothing.
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Iterator
 from pathlib import PurePath
@@ -53,8 +55,12 @@ def count_changes(changes: DataFrame, vocabulary: str) -> DataFrame:
 
 
 def commit_batch(changes: DataFrame, store: str, batch: str, vocabulary: str) -> None:
-    """Add the sums of ``changes`` to ``store`` as batch ``batch``; safe to repeat."""
-    attempt = f"{store}/batch={quote(batch, safe='')}/attempt={uuid.uuid4().hex}"
+    """Add the sums of ``changes`` to ``store`` as batch ``batch``, unless it was committed before."""
+    spark, folder = changes.sparkSession, f"{store}/batch={quote(batch, safe='')}"
+    finished = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/attempt=*/_SUCCESS")
+    if finished.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(finished):
+        return
+    attempt = f"{folder}/attempt={time.time_ns():020d}-{uuid.uuid4().hex}"
     count_changes(changes, vocabulary).coalesce(1).write.parquet(attempt)
 
 

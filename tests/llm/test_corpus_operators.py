@@ -177,6 +177,7 @@ def test_signed_changes_and_repeated_commits(spark, tmp_path):
     revised = spark.createDataFrame([(-1, "a", "en", "one two"), (1, "a", "en", "one"), (-1, None, "en", "x")], schema)
     for batch, changes in (("1", added), ("1", added), ("2", revised)):
         token_counts.commit_batch(changes, store, batch, default_vocabulary())
+    token_counts.commit_batch(added, store, "2", default_vocabulary())  # the batch's first commit counts
     rows = [(row["source"], row["documents"], row["tokens"]) for row in token_counts.totals(spark, store).collect()]
     assert rows == [("a", 2, 1)]
 
@@ -253,6 +254,32 @@ def test_classifier_on_held_out_rows(spark):
     assert np.mean([(row["quality"] >= 0.5) == row["doc_id"] % 2 for row in scores]) > 0.95
 
 
+def test_all_sure_documents_teach_the_other_view(spark):
+    rng = np.random.default_rng(8)
+    tables = [rng.normal(size=(9000, size)).astype("<f2") for size in quality_classifier.SIZES.values()]
+    models = [quality_classifier.unfitted(table.astype(np.float32)) for table in tables]
+    for model in models:
+        model.weights[1] = 3.0
+    rows = [(k, *(table[k].tobytes() for table in tables)) for k in range(9000)]
+    views = spark.createDataFrame(rows, "doc_id long, by_text binary, by_page binary").repartition(3)
+    odds = [model.log_odds(table.astype(np.float32)) for model, table in zip(models, tables, strict=True)]
+    for k, taught in enumerate(quality_classifier.teach(views, models)):
+        for label, side in ((0, -1), (1, 1)):
+            sure = (side * odds[1 - k] >= quality_classifier.SURE) & (side * odds[k] >= 0)
+            x = models[k].standardized(tables[k][sure].astype(np.float32)).astype(float)
+            assert np.allclose(taught[label], x.T @ x, rtol=1e-3, atol=0.1)
+
+
+def test_a_rule_that_stands_alone_is_outvoted():
+    # Made-up votes: junk fails two rules at once; the third often speaks against documents that the others like.
+    patterns = [((1, 1, 1), 800), ((1, 1, -1), 150), ((-1, -1, 1), 40), ((-1, -1, -1), 10)]
+    rules = ["a", "b", "strict"]
+    votes = [(dict(zip(rules, vote, strict=True)), n) for vote, n in patterns]
+    model = quality_rules.estimate(votes, rules)
+    odds = [np.log(model.prior / (1 - model.prior)) + sum(model.log_odds[r][v] for r, v in vote.items()) for vote, _ in votes]
+    assert [value > 0 for value in odds] == [True, True, False, False]
+
+
 def test_components_of_a_chain_and_a_star(spark):
     edges = [(k, k + 1) for k in range(50)] + [(100, k) for k in range(101, 160)] + [(7, 7)]
     got = {row["node"]: row["component"] for row in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
