@@ -10,6 +10,9 @@ Examples::
     python -m dropcast rate-stream --landing /data/landing --out /data/rates/out --checkpoint /data/rates/ckpt \\
                                 --window "1 minute" --watermark "10 minutes"
     python -m dropcast ingest   --landing /data/landing --out /data/log --checkpoint /data/log_ckpt
+    python -m dropcast live-scores --landing /data/landing --enrollments /data/enrollments.parquet \\
+                                --model /data/jobs/model/run-1/model --out /data/live_scores --checkpoint /data/live_ckpt
+    python -m dropcast trees    --input /data/enrollments.parquet --out /data/jobs/trees/run-1
     python -m dropcast tune     --input /data/enrollments.csv --out /data/jobs/tune/run-1
     python -m dropcast backtest --input /data/enrollments.csv --courses /data/courses.parquet --out /data/jobs/backtest/run-1
     python -m dropcast drift    --input /data/enrollments.csv --courses /data/courses.parquet --out /data/jobs/drift
@@ -56,6 +59,12 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--landing", required=True)
     p.add_argument("--out", required=True)
     p.add_argument("--checkpoint", required=True)
+    p = sub.add_parser("live-scores", help="score the enrollments with newly landed events again")
+    for option in ("--landing", "--enrollments", "--model", "--out", "--checkpoint"):
+        p.add_argument(option, required=True)
+    p = sub.add_parser("trees", help="fit a random forest and boosted trees beside the logistic model, compare all three")
+    p.add_argument("--input", required=True)
+    p.add_argument("--out", required=True)
     p = sub.add_parser("tune", help="choose the regularization strength by cross-validation, save the best model")
     p.add_argument("--input", required=True)
     p.add_argument("--out", required=True)
@@ -94,6 +103,15 @@ def main(argv: list[str] | None = None) -> dict:
 
         query = run_activity_ingest(spark, args.landing, args.out, args.checkpoint)
         result = {"out": args.out, "batches": len(query.recentProgress)}
+    elif args.command == "live-scores":
+        from dropcast.plans.live_scores import run_live_scores
+
+        query = run_live_scores(spark, args.landing, args.enrollments, args.model, args.out, args.checkpoint)
+        result = {"out": args.out, "batches": len(query.recentProgress)}
+    elif args.command == "trees":
+        from dropcast.plans.tree_models import tree_model_job
+
+        result = {"out": args.out, "rows": tree_model_job(spark, args.input, args.out).count()}
     elif args.command == "tune":
         from dropcast.plans.tuning import tune_regularization_job
 
