@@ -28,23 +28,20 @@ from dropcast.sources.sinks import report_sink
 from dropcast.sources.tables import read_enrollments
 
 REPEATS_WITHIN = "1 hour"
-TOTALS = ("n_events", "n_videos", "n_posts", "n_days", "last_day")
 
 
-def course_totals(events: DataFrame) -> DataFrame:
-    """Totals of ``events`` per learner and course: ``(learner_id, course_key, *TOTALS)``; days are UTC dates.
+def counted_once(stream: DataFrame) -> DataFrame:
+    """The signed-in events of ``stream``, which come in order of ``received_at``, without repeats within an hour."""
+    columns = (R.EVENT_ID, R.RECEIVED_AT, R.LEARNER_ID, R.COURSE_ID, R.EVENT_TYPE, R.EVENT_TIME)
+    signed_in = stream.where(F.col(R.LEARNER_ID).isNotNull()).select(*columns)
+    return signed_in.withWatermark(R.RECEIVED_AT, REPEATS_WITHIN).dropDuplicatesWithinWatermark([R.EVENT_ID])
 
-    On a stream, ``events`` come in order of ``received_at``.  Signed-out events
-    belong to no enrollment and are left out.
-    """
-    first = (
-        events.where(F.col(R.LEARNER_ID).isNotNull())
-        .select(R.EVENT_ID, R.RECEIVED_AT, R.LEARNER_ID, R.COURSE_ID, R.EVENT_TYPE, R.EVENT_TIME)
-        .withWatermark(R.RECEIVED_AT, REPEATS_WITHIN)
-        .dropDuplicatesWithinWatermark([R.EVENT_ID])
-    )
+
+def course_totals(events: DataFrame) -> DataFrame:
+    """Totals of ``events`` per learner and course: ``(learner_id, course_key, n_events, n_videos, n_posts,
+    n_days, last_day)``; days are UTC dates."""
     day = F.to_date(F.to_utc_timestamp(R.EVENT_TIME, F.current_timezone()))
-    return first.groupBy(R.LEARNER_ID, course_key(R.COURSE_ID).alias("course_key")).agg(
+    return events.groupBy(R.LEARNER_ID, course_key(R.COURSE_ID).alias("course_key")).agg(
         F.count("*").alias("n_events"),
         F.count_if(F.col(R.EVENT_TYPE) == "video_play").alias("n_videos"),
         F.count_if(F.col(R.EVENT_TYPE) == "forum_post").alias("n_posts"),
@@ -101,7 +98,7 @@ def run_live_scores(
         report_sink(score_advanced(model, advance_enrollments(clean, totals)), out_dir, f"batch={batch}")
 
     stream = spark.readStream.schema(ACTIVITY_LOG_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir)
-    writer = course_totals(stream).writeStream.outputMode("update").foreachBatch(score_batch)
+    writer = course_totals(counted_once(stream)).writeStream.outputMode("update").foreachBatch(score_batch)
     writer = writer.option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger_interval)
     query = writer.start()
