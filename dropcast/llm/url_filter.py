@@ -87,22 +87,20 @@ def look_up(keys: DataFrame, entries: DataFrame) -> DataFrame:
     return possible.drop("block", "word", "bits").join(entries, "key")
 
 
-def judge_urls(urls: DataFrame, rules: DataFrame, listed: DataFrame, path_lengths: list[int]) -> DataFrame:
+def judge_urls(urls: DataFrame, rules: DataFrame, listed: DataFrame, host_labels: list[int], path_lengths: list[int]) -> DataFrame:
     """Judge each distinct ``url``: (url, host, path, rule, verdict).
 
-    ``rules``: host, path, verdict; the longest that fits wins.  ``path_lengths``
-    are the different lengths of the rules' paths.  ``listed``: canonical
-    addresses (column ``key``) to block where no rule fits.
+    ``rules``: host, path, verdict; the longest that fits wins.  ``host_labels``
+    and ``path_lengths`` are the different numbers of labels in the rules' hosts
+    and lengths of their paths: a URL is looked up under these only, however long
+    it is.  ``listed``: canonical addresses (column ``key``) to block where no
+    rule fits.
     """
     url = F.col("url")
     parts = urls.select("url").where(url.isNotNull()).distinct().select(
         "url", host_of(url).alias("host"), path_of(url).alias("path")
     )
-    labels = F.split("host", r"\.")
-    suffixes = F.transform(
-        F.sequence(F.lit(1), F.size(labels)),
-        lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."),
-    )
+    suffixes = F.array(*(F.substring_index("host", ".", -n) for n in sorted(set(host_labels))))
     starts = F.array(*(F.substring("path", 1, n) for n in sorted(set(path_lengths))))
     rule_keys = F.flatten(F.transform(suffixes, lambda s: F.transform(starts, lambda p: F.concat(s, p))))
     entries = rules.select(F.concat("host", "path").alias("key"), F.col("verdict").alias("ruled"))
@@ -130,7 +128,8 @@ def url_verdicts_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per page: host, path, the host rule that fits, and whether the page may be used."""
     pages = table(spark, data_dir, "pages").select("page_id", "url")
     rules = spark.createDataFrame(HOST_RULES, "host string, path string, verdict string")
-    judged = judge_urls(pages, rules, farm_addresses(pages), [len(path) for _, path, _ in HOST_RULES])
+    labels = [host.count(".") + 1 for host, _, _ in HOST_RULES]
+    judged = judge_urls(pages, rules, farm_addresses(pages), labels, [len(path) for _, path, _ in HOST_RULES])
     nothing = F.lit("")
     return pages.join(judged, "url", "left").select(
         "page_id",

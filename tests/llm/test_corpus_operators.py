@@ -187,7 +187,7 @@ def test_url_rules(spark):
     rules = spark.createDataFrame(url_filter.HOST_RULES, "host string, path string, verdict string")
     listed = spark.createDataFrame([("n.net/p",)], "key string")
     pages = spark.createDataFrame([(url,) for url in urls], "url string")
-    got = {row["url"]: row[1:] for row in url_filter.judge_urls(pages, rules, listed, [1, 4, 5]).collect()}
+    got = {row["url"]: row[1:] for row in url_filter.judge_urls(pages, rules, listed, [1, 2], [1, 4, 5]).collect()}
     assert got == {
         urls[1]: ("", "", None, "allow"),
         urls[2]: ("a.example.org", "/en/12", "example.org/en/1", "block"),
