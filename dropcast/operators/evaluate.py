@@ -16,7 +16,7 @@ ROC plan:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import Column, DataFrame, Window
@@ -63,52 +63,36 @@ def outcome_cells(scored: DataFrame, label: str = "label", prediction: str = "pr
     ).agg(F.count(F.lit(1)).alias("n"))
 
 
-def accuracy_from_cells(cells: DataFrame) -> DataFrame:
-    """One row ``accuracy`` from an :func:`outcome_cells` table; null without rows."""
-    hits = F.sum(F.when(F.col("a") == F.col("p"), F.col("n")).otherwise(F.lit(0)))
-    return cells.agg((hits / F.sum("n")).alias("accuracy"))
+def _in_cell(actual: float, predicted: float) -> Callable[[Column], Column]:
+    return lambda cell: (cell["a"] == actual) & (cell["p"] == predicted)
 
 
-def weighted_f1_from_cells(cells: DataFrame) -> DataFrame:
-    """One row ``weighted_f1`` from an :func:`outcome_cells` table."""
-    support = cells.groupBy("a").agg(
-        F.sum("n").alias("support"), F.sum(F.when(F.col("a") == F.col("p"), F.col("n")).otherwise(0)).alias("tp")
-    )
-    predicted = cells.groupBy(F.col("p").alias("a")).agg(F.sum("n").alias("predicted"))
-    per_class = support.join(predicted, "a", "left").select(
-        "support",
-        F.when(F.col("tp") > 0, 2.0 * F.col("tp") / (F.col("support") + F.col("predicted")))
-        .otherwise(F.lit(0.0))
-        .alias("f1"),
-    )
-    return per_class.agg((F.sum(F.col("f1") * F.col("support")) / F.sum("support")).alias("weighted_f1"))
+def outcome_measures(scored: DataFrame, label: str = "label", prediction: str = "prediction", cells: bool = False) -> DataFrame:
+    """``(metric, value)`` rows for accuracy and weighted F1, with ``cells`` also for tn, fp, fn and tp.
 
+    All come from one pass over the rows and the few (label, prediction) counts
+    it leaves.  Accuracy and F1 are null without rows.
+    """
+    counts = outcome_cells(scored, label, prediction).agg(F.collect_list(F.struct("a", "p", "n")).alias("cells"))
 
-def confusion_from_cells(cells: DataFrame, classes=(0, 1)) -> DataFrame:
-    """``(actual, predicted, n)`` for every pair of ``classes`` from an :func:`outcome_cells` table."""
-    aggs = [
-        F.coalesce(
-            F.sum(F.when((F.col("a") == float(a)) & (F.col("p") == float(p)), F.col("n"))), F.lit(0)
-        ).alias(f"c_{a}_{p}")
-        for a in classes
-        for p in classes
-    ]
-    wide = cells.agg(*aggs)
-    return wide.select(
-        F.inline(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(a).cast("int").alias("actual"),
-                        F.lit(p).cast("int").alias("predicted"),
-                        F.col(f"c_{a}_{p}").cast("bigint").alias("n"),
-                    )
-                    for a in classes
-                    for p in classes
-                ]
-            )
-        )
-    )
+    def rows_where(condition: Callable[[Column], Column]) -> Column:
+        return F.aggregate(F.filter("cells", condition), F.lit(0).cast("long"), lambda total, cell: total + cell["n"])
+
+    def f1_share(total: Column, kind: Column) -> Column:
+        labelled, predicted = rows_where(lambda c: c["a"].eqNullSafe(kind)), rows_where(lambda c: c["p"] == kind)
+        hits = rows_where(lambda c: (c["a"] == kind) & (c["p"] == kind))
+        return total + F.when(hits > 0, 2.0 * hits / (labelled + predicted) * labelled).otherwise(0.0)
+
+    n = rows_where(lambda c: F.lit(True))
+    kinds = F.array_distinct(F.transform("cells", lambda c: c["a"]))
+    values = {
+        "accuracy": F.try_divide(rows_where(lambda c: c["a"] == c["p"]), n),
+        "weighted_f1": F.try_divide(F.aggregate(kinds, F.lit(0.0), f1_share), n),
+    }
+    if cells:
+        for name, actual, predicted in (("tn", 0.0, 0.0), ("fp", 0.0, 1.0), ("fn", 1.0, 0.0), ("tp", 1.0, 1.0)):
+            values[name] = rows_where(_in_cell(actual, predicted)).cast("double")
+    return counts.select(F.inline(F.array(*(F.struct(F.lit(k).alias("metric"), v.alias("value")) for k, v in values.items()))))
 
 
 def weighted_f1(scored: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
@@ -118,7 +102,7 @@ def weighted_f1(scored: DataFrame, label: str = "label", prediction: str = "pred
     Works on the (label, prediction) count table, which has at most
     classes^2 rows whatever the data size.
     """
-    return weighted_f1_from_cells(outcome_cells(scored, label, prediction))
+    return outcome_measures(scored, label, prediction).where("metric = 'weighted_f1'").select(F.col("value").alias("weighted_f1"))
 
 
 def _score_counts(scored: DataFrame, label: str, score: str, positive, negative) -> DataFrame:
@@ -298,15 +282,8 @@ def roc_auc_binned(
 
 
 def metrics_summary(
-    scored: DataFrame, label: str = "label", score: str = "score", prediction: str = "prediction"
+    scored: DataFrame, label: str = "label", score: str = "score", prediction: str = "prediction", cells: bool = False
 ) -> DataFrame:
-    """``(metric, value)`` rows for accuracy, weighted F1 and exact ROC AUC.
-
-    Accuracy and F1 share one (label, prediction) count table, so the scored
-    rows are aggregated once for both.
-    """
-    cells = outcome_cells(scored, label, prediction)
-    acc = accuracy_from_cells(cells).select(F.lit("accuracy").alias("metric"), F.col("accuracy").alias("value"))
-    f1 = weighted_f1_from_cells(cells).select(F.lit("weighted_f1").alias("metric"), F.col("weighted_f1").alias("value"))
+    """``(metric, value)`` rows for accuracy, weighted F1 and exact ROC AUC, with ``cells`` also for the confusion counts."""
     auc = roc_auc(scored, label, score).select(F.lit("roc_auc").alias("metric"), F.col("roc_auc").alias("value"))
-    return acc.unionByName(f1).unionByName(auc)
+    return outcome_measures(scored, label, prediction, cells).unionByName(auc)

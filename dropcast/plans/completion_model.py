@@ -18,10 +18,8 @@ from pyspark.sql import functions as F
 from dropcast import recipe as R
 from dropcast.operators.evaluate import (
     calibration,
-    confusion_from_cells,
     group_metrics,
     metrics_summary,
-    outcome_cells,
     roc_curve,
 )
 from dropcast.operators.model import feature_importance, fit_logistic, model_parameters, predict, standardize
@@ -135,15 +133,7 @@ def feature_importance_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evaluation_table(scored: DataFrame) -> DataFrame:
     """``(metric, value)``: accuracy, weighted F1, ROC AUC and the four confusion counts."""
-    confusion = confusion_from_cells(outcome_cells(scored, "label", "prediction")).select(
-        F.when((F.col("actual") == 0) & (F.col("predicted") == 0), "tn")
-        .when((F.col("actual") == 0) & (F.col("predicted") == 1), "fp")
-        .when((F.col("actual") == 1) & (F.col("predicted") == 0), "fn")
-        .otherwise("tp")
-        .alias("metric"),
-        F.col("n").cast("double").alias("value"),
-    )
-    return metrics_summary(scored, "label", "score", "prediction").unionByName(confusion)
+    return metrics_summary(scored, "label", "score", "prediction", cells=True)
 
 
 def scored_test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
