@@ -1,8 +1,9 @@
 """Completion probabilities that follow the clickstream while a course runs.
 
-One streaming query counts each learner's events per course.  An event that is
-delivered again within an hour counts once; what has to be remembered is an hour
-of event ids, and one small row of totals per learner and course.  After each
+One streaming query counts the events of each enrolled learner in the course.  Events
+that belong to no enrollment change no score and are left out before anything is
+remembered.  An event that is delivered again within an hour counts once; what has to
+be remembered is an hour of event ids, and one small row of totals per enrollment.  After each
 batch, only the enrollments with new events are scored again: the totals are
 added to their stored export rows, and the features are derived from these as in
 any other job.
@@ -30,6 +31,13 @@ from dropcast.sources.tables import read_enrollments
 REPEATS_WITHIN = "1 hour"
 
 
+def enrolled_events(events: DataFrame, clean: DataFrame) -> DataFrame:
+    """The ``events`` that belong to an enrollment of ``clean``."""
+    enrolled = clean.select(F.col(R.LEARNER_ID).alias("_learner"), course_key(R.COURSE_ID).alias("_course"))
+    belongs = (F.col(R.LEARNER_ID) == F.col("_learner")) & (course_key(R.COURSE_ID) == F.col("_course"))
+    return events.join(enrolled, belongs, "left_semi")
+
+
 def counted_once(stream: DataFrame) -> DataFrame:
     """The signed-in events of ``stream``, which come in order of ``received_at``, without repeats within an hour."""
     columns = (R.EVENT_ID, R.RECEIVED_AT, R.LEARNER_ID, R.COURSE_ID, R.EVENT_TYPE, R.EVENT_TIME)
@@ -98,7 +106,8 @@ def run_live_scores(
         report_sink(score_advanced(model, advance_enrollments(clean, totals)), out_dir, f"batch={batch}")
 
     stream = spark.readStream.schema(ACTIVITY_LOG_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir)
-    writer = course_totals(counted_once(stream)).writeStream.outputMode("update").foreachBatch(score_batch)
+    totals = course_totals(counted_once(enrolled_events(stream, clean)))
+    writer = totals.writeStream.outputMode("update").foreachBatch(score_batch)
     writer = writer.option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger_interval)
     query = writer.start()

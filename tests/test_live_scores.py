@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dropcast.plans.completion_model import fitted_model, score_enrollments
-from dropcast.plans.live_scores import read_live_scores, run_live_scores
+from dropcast.plans.live_scores import enrolled_events, read_live_scores, run_live_scores
 from dropcast.plans.prepare import engagement_features
 from dropcast.sources.schemas import ACTIVITY_LOG_SCHEMA, ENROLLMENTS_SCHEMA
 
@@ -33,6 +33,13 @@ EVENTS = [
 ]
 
 
+def test_only_events_of_enrollments_are_remembered(spark):
+    clean = spark.createDataFrame([(7, "a/x/t"), (9, "A/x/T "), (9, "b/x/t")], "learner_id long, course_id string")
+    events = [(1, 7, "A/x/T "), (2, 7, "b/x/t"), (3, None, "a/x/t"), (4, 8, "a/x/t"), (5, 9, "a/x/t"), (5, 9, "a/x/t")]
+    log = spark.createDataFrame(events, "event_id long, learner_id long, course_id string")
+    assert sorted(row.event_id for row in enrolled_events(log, clean).collect()) == [1, 5, 5]
+
+
 @pytest.mark.parametrize("cuts", [[8], [4, 8], [1, 2, 5, 6, 8]])
 def test_scores_follow_the_events(spark, sf01, cuts):
     base = tempfile.mkdtemp(prefix="live-scores-")
@@ -52,7 +59,11 @@ def test_scores_follow_the_events(spark, sf01, cuts):
         spark.createDataFrame(rows[start:end], log.schema).select(*ACTIVITY_LOG_SCHEMA.names).coalesce(1).write.mode(
             "append"
         ).parquet(f"{base}/landing")
-        run_live_scores(spark, f"{base}/landing", f"{base}/enrollments", f"{base}/model", f"{base}/scores", f"{base}/checkpoint")
+        query = run_live_scores(
+            spark, f"{base}/landing", f"{base}/enrollments", f"{base}/model", f"{base}/scores", f"{base}/checkpoint"
+        )
+    totals = query.lastProgress["stateOperators"][0]
+    assert totals["numRowsTotal"] == 1  # learner 7's; learner 8 has no enrollment to score
     got = {row[0]: row[1:] for row in read_live_scores(spark, f"{base}/scores").collect()}
     assert set(got) == {1, 2}
     assert got[2] == (4, None)
