@@ -13,7 +13,7 @@ for any number of rows; within a cell, scores count as ties.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +24,9 @@ from dropcast.operators.evaluate import metrics_summary, roc_table
 
 RESAMPLES = 2000
 CELLS = 1000
-CHUNK = 2048
+#: Rows that a task draws for at once, and sums that it sends on at once.
+CHUNK = 512
+SENT = 64
 LEVEL = 0.95
 _POISSON = np.cumsum([math.exp(-1) / math.factorial(k) for k in range(9)]) * 65536
 
@@ -51,6 +53,29 @@ def _cell_starts(scored: DataFrame, label: str, score: str) -> list[float]:
     return sorted(row["start"] for row in starts.collect())
 
 
+def partial_sums(starts: list[float], resamples: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Sum up a task's weights per code and resample, in the same memory for any number of rows; sent in small batches."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(((len(starts) + 1) * 4, resamples), np.int64)
+        met = np.zeros(len(sums), bool)
+        for batch in batches:
+            for at in range(0, batch.num_rows, CHUNK):
+                keys, labels, scores, predictions = (column.to_numpy(zero_copy_only=False) for column in batch.slice(at, CHUNK))
+                codes = np.searchsorted(starts, scores, side="right") * 4 + labels * 2 + predictions
+                order = np.argsort(codes)
+                own, first = np.unique(codes[order], return_index=True)
+                sums[own] += np.add.reduceat(resample_weights(keys[order], resamples), first, axis=0, dtype=np.int64)
+                met[own] = True
+        found = np.flatnonzero(met)
+        for at in range(0, len(found), SENT):
+            sent = found[at : at + SENT]
+            columns = [pa.array(sent, pa.int64()), pa.array([sums[code].tobytes() for code in sent], pa.binary())]
+            yield pa.record_batch(columns, ["code", "weights"])
+
+    return add_up
+
+
 def _resampled_metrics(codes: np.ndarray, weights: np.ndarray) -> dict[str, np.ndarray]:
     """Each metric in every resample, from the summed weights per code (cell * 4 + label * 2 + prediction)."""
     order = np.argsort(-codes)
@@ -81,28 +106,13 @@ def metric_intervals(
     """
     starts = _cell_starts(scored, label, score)
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for at in range(0, batch.num_rows, CHUNK):
-                keys, labels, scores, predictions = (column.to_numpy(zero_copy_only=False) for column in batch.slice(at, CHUNK))
-                codes = np.searchsorted(starts, scores, side="right") * 4 + labels * 2 + predictions
-                order = np.argsort(codes)
-                own, first = np.unique(codes[order], return_index=True)
-                weights = np.add.reduceat(resample_weights(keys[order], resamples), first, axis=0, dtype=np.int64)
-                for code, weight in zip(own.tolist(), weights, strict=True):
-                    sums[code] = sums[code] + weight if code in sums else weight
-        if sums:
-            columns = [pa.array(list(sums), pa.int64()), pa.array([weight.tobytes() for weight in sums.values()], pa.binary())]
-            yield pa.record_batch(columns, ["code", "weights"])
-
     def total(code: tuple, rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         whole = sum(np.frombuffer(row, np.int64) for batch in rows for row in batch["weights"].to_pylist())
         yield pa.record_batch([pa.array([code[0].as_py()], pa.int64()), pa.array([whole.tobytes()], pa.binary())], ["code", "weights"])
 
     schema = "code long, weights binary"
     rows = scored.select(F.col(key).cast("long"), F.col(label).cast("long"), F.col(score).cast("double"), F.col(prediction).cast("long"))
-    sums = rows.dropna().mapInArrow(add_up, schema).groupBy("code").applyInArrow(total, schema).collect()
+    sums = rows.dropna().mapInArrow(partial_sums(starts, resamples), schema).groupBy("code").applyInArrow(total, schema).collect()
     resampled = {}
     if sums:
         weights = np.stack([np.frombuffer(row["weights"], np.int64) for row in sums])

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from dropcast import recipe as R
+from dropcast.operators import intervals
 from dropcast.operators.intervals import metric_intervals
 from dropcast.plans.comparison import compare_resampling, resampling_comparison_table
 from dropcast.plans.completion_model import model_evaluation_table, model_ready_rows
@@ -65,3 +67,15 @@ def test_treatments_without_completions(spark, sf01):
     none = training_rows(spark, sf01).where(F.col(R.LABEL) == 0)
     for row in compare_resampling(none, model_ready_rows(spark, sf01, "test")).collect():
         assert row["n_train_completed"] == 0 and row[3:] == (None, None, None)
+
+
+def test_sums_of_a_task_leave_in_small_batches():
+    n = 5000
+    keys, scores = np.arange(n), np.arange(n) / n
+    columns = [pa.array(keys), pa.array(keys % 2), pa.array(scores), pa.array((scores >= 0.5).astype(int))]
+    rows = pa.record_batch(columns, ["key", "label", "score", "prediction"])
+    starts = [cell / 200 for cell in range(200)]
+    sent = list(intervals.partial_sums(starts, 40)(iter([rows.slice(0, 3000), rows.slice(3000)])))
+    assert max(batch.num_rows for batch in sent) <= intervals.SENT < sum(batch.num_rows for batch in sent) == 400
+    weights = sum(np.frombuffer(row, np.int64) for batch in sent for row in batch["weights"].to_pylist())
+    assert (weights == intervals.resample_weights(keys, 40).sum(axis=0, dtype=np.int64)).all()
