@@ -260,7 +260,8 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     keys = docs.mapInArrow(deal_columns(buckets, key_sets), f"bucket long, {RUNS}")
     marks = keys.groupBy("bucket").applyInArrow(shared_columns(buckets), f"bucket long, {RUNS}, found binary")
     dealt = lambda frame: frame.withColumn("bucket", F.pmod("doc_id", F.lit(buckets))).groupBy("bucket")
-    segments = dealt(docs).cogroup(marks.select("bucket", "codes").groupBy("bucket")).applyInArrow(
+    # Both cogroups take the same columns, so the texts are shuffled once.
+    segments = dealt(whole).cogroup(marks.select("bucket", "codes").groupBy("bucket")).applyInArrow(
         _segments(buckets), f"bucket long, {SPANS}, keys binary, contents binary"
     )
     spans = segments.groupBy("bucket").applyInArrow(_repeats(buckets), f"bucket long, {SPANS}")

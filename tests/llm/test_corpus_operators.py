@@ -113,6 +113,14 @@ def test_texts_too_short_for_a_passage_stay_whole(spark, texts):
     assert kept == dict(enumerate(texts))
 
 
+def test_passages_are_found_and_cut_from_one_shuffle_of_the_texts(spark, documents, capsys):
+    cut = suffix_dedup.without_repeats(spark.read.parquet(f"{documents}/full/documents.parquet"))
+    cut.collect()
+    cut.explain()
+    final = capsys.readouterr().out.partition("== Initial Plan ==")[0]
+    assert final.count("ReusedExchange") == 1
+
+
 def encoded() -> list:
     tokenizer = Tokenizer.from_file(default_vocabulary())
     return [np.array(tokenizer.encode(t or "", add_special_tokens=False).ids + [0], "<u4") for t in made_up_texts()]
