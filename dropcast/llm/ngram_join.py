@@ -40,6 +40,8 @@ PERCENT = 75
 #: Characters of text for one bucket of n-grams (about two million n-grams).
 BUCKET_CHARS = 12_000_000
 LEAST_BUCKETS = 64
+#: Hashes that are dealt over the buckets together.
+DEALT_HASHES = 300_000
 BLOCK_ROWS = 128
 BLOCK_COLUMNS = 4096
 #: Bits of an n-gram's hash kept beside its bucket.
@@ -57,13 +59,26 @@ def bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
     return (hashes >> np.uint64(16)) % np.uint64(buckets)
 
 
+def _gathered(found: Iterator[tuple[int, np.ndarray, np.ndarray]]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Join neighbouring runs of hash sets, so that each bucket gets few and long rows."""
+    held, n = [], 0
+    for run in found:
+        held.append(run)
+        n += len(run[2])
+        if n >= DEALT_HASHES:
+            yield held[0][0], *(np.concatenate([run[k] for run in held]) for k in (1, 2))
+            held, n = [], 0
+    if held:
+        yield held[0][0], *(np.concatenate([run[k] for run in held]) for k in (1, 2))
+
+
 def deal_columns(buckets: int, sets: Callable = shingle_sets):
     """Deal the hashes that ``sets`` finds in texts over ``buckets``: runs of one document's hashes, packed."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch["doc_id"].to_numpy()
-            for first, sizes, hashes in sets(batch["text"].to_pylist()):
+            for first, sizes, hashes in _gathered(sets(text.as_py() for text in batch["text"])):
                 doc = np.repeat(np.arange(first, first + len(sizes)), sizes)
                 bucket = bucket_of(hashes, buckets)
                 order = np.argsort(bucket.astype(np.uint32), kind="stable")

@@ -33,6 +33,9 @@ from dropcast.llm.tokens import default_vocabulary, encoder
 WINDOW = 1024
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 SWEEPS = 60
+#: Smaller than the encoder's own: packing follows other stages, whose workers already hold memory.
+CACHED_WORDS = 100_000
+CHUNK_CHARS = 1_000_000
 
 
 def fill_patterns(window: int) -> list[tuple[int, ...]]:
@@ -108,8 +111,10 @@ def pack(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
     histogram = np.zeros(window + 1, dtype=np.int64)
     for length, n in pieces.groupBy("length").count().collect():
         histogram[length] = n
-    where = "length long, low long, high long, first long, offset long"
-    rows = spark.createDataFrame(places(plan(histogram, window)), where).withColumnRenamed("length", "_length")
+    where = pa.schema([(name, pa.int64()) for name in ("_length", "low", "high", "first", "offset")])
+    planned = np.array(places(plan(histogram, window)), np.int64).reshape(-1, len(where))
+    # As an Arrow table the places need no Python workers beside those that encoded.
+    rows = spark.createDataFrame(pa.table(list(planned.T.copy()), schema=where))
     ranked = running_total(
         pieces, "length", ["doc_id", "start", "ids_crc32"], F.lit(1), "_rank", int(histogram.sum())
     )
@@ -127,10 +132,11 @@ def token_pieces(docs: DataFrame, vocabulary: str, window: int = WINDOW, end_id:
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(vocabulary).encode
+        encode = encoder(vocabulary, CACHED_WORDS, CHUNK_CHARS).encode
         for batch in batches:
             rows = []
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encode(batch["text"].to_pylist()), strict=True):
+            texts = (text.as_py() for text in batch["text"])  # one by one: a batch may hold many megabytes
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encode(texts), strict=True):
                 ids += end
                 for at in range(0, len(ids), 4 * window):
                     part = ids[at : at + 4 * window]

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
 
 N_WORDS = 5
-CHUNK_BYTES = 2_000_000
+#: Bytes of text hashed at once; a worker keeps two tables of powers of that length.
+CHUNK_BYTES = 500_000
 
 _RANDOM = np.random.default_rng(20)
 _BYTE = _RANDOM.integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -25,7 +26,7 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the base and of its inverse, modulo 2**64."""
     inverse = pow(_BASE, -1, 1 << 64)
@@ -34,7 +35,7 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return tuple(np.multiply.accumulate(steps, axis=1))
 
 
-def shingle_sets(texts: list[str | None]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def shingle_sets(texts: Iterable[str | None]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Yield (index of the first text, set sizes, hashes) for runs of ``texts``; a set's hashes are sorted.
 
     Words are runs of anything but ASCII white space; A-Z count as a-z.  A text

@@ -22,7 +22,7 @@ row of the input gives one row, with its other columns.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -40,7 +40,8 @@ from dropcast.llm.staging import table
 LENGTH = 100
 GRAM = 40
 WIDTH = LENGTH - GRAM + 1
-CHUNK_BYTES = 2_000_000
+#: Bytes of text hashed at once; a worker keeps two tables of powers of that length.
+CHUNK_BYTES = 500_000
 #: Bytes of text for one bucket.
 BUCKET_BYTES = 12_000_000
 LEAST_BUCKETS = 64
@@ -48,11 +49,11 @@ LEAST_BUCKETS = 64
 _BASE = 0xD6E8FEB86659FD93
 _BYTE = np.random.default_rng(8).integers(1, 1 << 63, 256, dtype=np.uint64)
 #: Bytes of segments that one transform holds.
-TRANSFORM_BYTES = 1_500_000
+TRANSFORM_BYTES = 750_000
 SPANS = "docs binary, starts binary, ends binary"
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _powers(n: int) -> np.ndarray:
     steps = np.full((2, n), [[_BASE], [pow(_BASE, -1, 1 << 64)]], np.uint64)
     steps[:, 0] = 1
@@ -68,7 +69,7 @@ def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
     return values
 
 
-def _chunks(texts: list[str | None]) -> Iterator[tuple[int, list[bytes]]]:
+def _chunks(texts: Iterable[str | None]) -> Iterator[tuple[int, list[bytes]]]:
     first, held, size = 0, [], 0
     for k, text in enumerate(texts):
         held.append((text or "").encode())
@@ -98,7 +99,7 @@ def _keys(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
     return grams, keys, np.cumsum(inside)[: len(keys)] > 0, begins
 
 
-def key_sets(texts: list[str | None]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def key_sets(texts: Iterable[str | None]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Yield (index of the first text, keys per text, keys), with a key as often as its gram occurs."""
     for first, held in _chunks(texts):
         grams, keys, inside, begins = _keys(held)

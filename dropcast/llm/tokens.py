@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -34,6 +34,8 @@ def default_vocabulary() -> str:
 class Encoder:
     """Encodes texts with the tokenizer file ``path`` of the tokenizers library."""
 
+    chunk_chars = CHUNK_CHARS
+
     def __init__(self, path: str, cached_words: int = CACHED_WORDS) -> None:
         self.cached_words = cached_words
         self.tokenizer = Tokenizer.from_file(path)
@@ -44,13 +46,13 @@ class Encoder:
         #: Words at the start of a line, and after a space.
         self.first, self.later = _Words(self, "\n"), _Words(self, " ")
 
-    def encode(self, texts: list[str | None]) -> Iterator[bytes]:
+    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """Per text its ids as little-endian unsigned 32-bit integers; a null text has none."""
         held, size = [], 0
         for text in texts:
             held.append(text or "")
             size += len(held[-1])
-            if size >= CHUNK_CHARS:
+            if size >= self.chunk_chars:
                 yield from self._encode(held)
                 held, size = [], 0
         yield from self._encode(held)
@@ -165,7 +167,10 @@ class _Words:
 
 
 @lru_cache(maxsize=2)
-def encoder(path: str) -> Encoder:
-    """This Python worker's encoder for ``path``."""
+def encoder(path: str, cached_words: int = CACHED_WORDS, chunk_chars: int = CHUNK_CHARS) -> Encoder:
+    """This Python worker's encoder for ``path``; it keeps about ``cached_words`` words and encodes ``chunk_chars`` at once."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return Encoder(path)
+    pa.default_memory_pool().release_unused()  # what earlier tasks of this worker left
+    made = Encoder(path, cached_words)
+    made.chunk_chars = chunk_chars
+    return made

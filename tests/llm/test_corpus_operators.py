@@ -3,10 +3,13 @@
 import hashlib
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -301,3 +304,27 @@ def test_encoding_by_word_equals_encoding_whole_texts():
     whole = [np.array(encode.tokenizer.encode(text or "", add_special_tokens=False).ids, "<u4").tobytes() for text in texts]
     assert list(encode.encode(texts)) == whole
     assert list(encode.encode([])) == []
+
+
+@pytest.mark.parametrize(("step", "megabytes"), [("shingles", 60), ("passages", 60), ("packing", 25)])
+def test_a_worker_needs_little_memory_for_a_large_batch(step, megabytes):
+    rng = np.random.default_rng(5)
+    words = [f"w{k}" for k in range(5000)]  # made-up words
+    texts = [" ".join(rng.choice(words, 400)) for _ in range(2500)]
+    batch = pa.record_batch({"doc_id": pa.array(range(len(texts))), "text": pa.array(texts)})
+    frame = SimpleNamespace(select=lambda *_: SimpleNamespace(mapInArrow=lambda run, _: run))
+    run = {
+        "shingles": lambda: ngram_join.deal_columns(64),
+        "passages": lambda: ngram_join.deal_columns(64, suffix_dedup.key_sets),
+        "packing": lambda: packing.token_pieces(frame, default_vocabulary()),
+    }[step]()
+    del texts
+    for _ in run(iter([batch.slice(0, 1)])):  # what is loaded once doesn't count
+        pass
+    tracemalloc.start()
+    try:
+        for _ in run(iter([batch])):
+            pass
+        assert tracemalloc.get_traced_memory()[1] < megabytes * 1e6
+    finally:
+        tracemalloc.stop()
